@@ -11,6 +11,7 @@ that is the table the iterative algorithms loop over.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from riskgraph.session import Materializer
 
+log = logging.getLogger(__name__)
+
 RESET_PROBABILITY = 0.15
 PAGERANK_ROUNDS = 10
 MAX_COMPONENT_ROUNDS = 200
@@ -181,7 +184,8 @@ def component_edges(spark: SparkSession, pairs: DataFrame, by: tuple[str, ...] =
     """
     store = Materializer(spark, "components")
     edges, path = store.write(_undirected_edges(pairs, by), "edges")
-    for _ in range(0, max_rounds, ROUNDS_PER_CHECK):
+    for done in range(0, max_rounds, ROUNDS_PER_CHECK):
+        log.info("components: %d star rounds done", done)
         step = edges
         for _ in range(ROUNDS_PER_CHECK):
             step = _small_star(_large_star(step, by), by)

@@ -11,8 +11,9 @@ from riskgraph.plans.distribution_jobs import degree_long
 from riskgraph.plans.graph_jobs import load_graph
 from riskgraph.sources import tables
 
-# HyperLogLog++ relative standard deviation for per-borrower contact counts.
-CONTACTS_RSD = 0.01
+# log2 of the HLL sketch size for per-borrower contact counts (about 0.8 % error);
+# small groups stay in the sketch's exact list mode and cost little memory.
+CONTACTS_LG_K = 14
 # log2 of the HLL sketch size for whole-table distinct counts (about 0.4 % error).
 ENDPOINT_LG_K = 16
 QUANTILE_ACCURACY = 10_000
@@ -22,9 +23,14 @@ HOT_SHARE = 0.001
 
 
 def approx_distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct contacts named by each borrower (HyperLogLog++)."""
+    """Estimated distinct contacts named by each borrower, from one HLL sketch per borrower.
+
+    A borrower whose only links have a NULL contact is reported with 1, the
+    smallest count a listed namer can have.
+    """
     links = tables.read_contact_links(spark, data_dir).where(F.col("src").isNotNull())
-    est = links.groupBy("src").agg(F.approx_count_distinct("dst", CONTACTS_RSD).alias("contacts"))
+    est = links.groupBy("src").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("dst", CONTACTS_LG_K)).alias("contacts"))
     return est.select("src", F.greatest("contacts", F.lit(1)).cast("long").alias("contacts"))
 
 

@@ -131,3 +131,24 @@ def test_degrees_sum_to_edge_count(spark, small_dir):
     d = G.zero_filled_degrees(g).agg(F.sum("in_degree"), F.sum("out_degree"), F.sum("degree")).first()
     e = g.pairs.agg(F.sum("n")).first()[0]
     assert (d[0], d[1], d[2]) == (e, e, 2 * e)
+
+
+def test_components_by_day_matches_union_find(spark, small_dir):
+    import duckdb
+
+    from riskgraph.plans.fraud_jobs import components_by_day
+    got = {r.day: (r.edges, r.components, r.largest) for r in components_by_day(spark, small_dir).collect()}
+    con = duckdb.connect()
+    nodes = [r[0] for r in con.sql(f"SELECT node_id FROM '{small_dir}/borrowers.parquet'").fetchall()]
+    links = con.sql(f"""SELECT l.src, l.dst, l.edge_timestamp FROM '{small_dir}/contact_links.parquet' l
+                        WHERE l.src IN (SELECT node_id FROM '{small_dir}/borrowers.parquet')
+                          AND l.dst IN (SELECT node_id FROM '{small_dir}/borrowers.parquet')
+                          AND l.edge_timestamp IS NOT NULL""").fetchall()
+    assert len(got) == 28
+    for day, (edges, comps, largest) in got.items():
+        kept = [(s, d) for s, d, t in links if t <= day]
+        labels = _union_find(nodes, kept)
+        sizes = {}
+        for c in labels.values():
+            sizes[c] = sizes.get(c, 0) + 1
+        assert (edges, comps, largest) == (len(kept), len(sizes), max(sizes.values()))
