@@ -90,3 +90,11 @@ class Materializer:
 
     def close(self) -> None:
         remove_own_dir(self.spark, self.root)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(jpath)]
