@@ -25,7 +25,7 @@ from riskgraph.operators import graph as G
 from riskgraph.plans.distribution_jobs import degree_long
 from riskgraph.plans.table_jobs import EDGE_TABLE_SCHEMA
 from riskgraph.session import output_root
-from riskgraph.sources import catalog, tables
+from riskgraph.sources import archive, catalog, tables
 
 log = logging.getLogger(__name__)
 
@@ -187,3 +187,19 @@ def sampled_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_features(nodes, feats, "sampled_merged_features")
     return train_model(spark, merged, output_root(spark, data_dir, "models") + "/sampled_forest",
                        output_root(spark, data_dir, "reports") + "/sampled_forest")
+
+
+# ---------------------------------------------------------------- archives
+
+def ingest_archive(spark: SparkSession, archive_path: str, out_dir: str) -> DataFrame:
+    """Stage 1 from an array archive: node, edge and mask tables written as Parquet.
+
+    Members ``x``/``y`` become nodes (id = row position), ``edge_index`` with
+    ``edge_type`` and ``edge_timestamp`` become edges, and the three mask
+    index members become ``(node_id, mask)`` rows.  Returns the node table.
+    """
+    nodes = archive.read_nodes(spark, archive_path)
+    archive.read_edges(spark, archive_path).write.mode("overwrite").parquet(f"{out_dir}/edges")
+    archive.read_masks(spark, archive_path).write.mode("overwrite").parquet(f"{out_dir}/masks")
+    nodes.write.mode("overwrite").parquet(f"{out_dir}/nodes")
+    return spark.read.schema(NODE_TABLE_SCHEMA).parquet(f"{out_dir}/nodes")
