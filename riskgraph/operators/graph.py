@@ -137,11 +137,18 @@ def _smallest_below(edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return edges.groupBy(*by, F.col("x").alias("c")).agg(F.min("y").alias("m"))
 
 
+def _dedupe(edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Distinct edges.  The shuffle is left to the planner, so a hub that owns a
+    large share of the edges is split by adaptive execution rather than pinned
+    to one partition."""
+    return edges.dropDuplicates([*by, "x", "y"])
+
+
 def _large_star(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour."""
     smallest = _smallest_below(edges, by).withColumnRenamed("c", "y")
     joined = edges.join(smallest, [*by, "y"], "left")
-    return joined.select(*by, "x", F.coalesce("m", "y").alias("y")).distinct()
+    return _dedupe(joined.select(*by, "x", F.coalesce("m", "y").alias("y")), by)
 
 
 def _small_star(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -152,7 +159,7 @@ def _small_star(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.struct(F.col("x").alias("x"), F.col("m").alias("y")),
         F.struct(F.col("y").alias("x"), F.col("m").alias("y")),
     )).alias("e")).select(*by, "e.*")
-    return moved.where(F.col("x") != F.col("y")).distinct()
+    return _dedupe(moved.where(F.col("x") != F.col("y")), by)
 
 
 def _star_forest_violations(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -213,6 +220,27 @@ def component_sizes(components: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- pagerank
 
+def _split_by_source_load(weights: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Separate links of heavy sources from the rest.
+
+    A source with more links than a fair share of one partition would make
+    the partition holding it a straggler.  Heavy sources number at most
+    ``4 * partitions`` (their links add up to no more than all links), so
+    their ranks can be broadcast each round; their links stay spread evenly.
+    """
+    total = weights.count()
+    limit = max(1, total // (4 * partitions))
+    per_src = weights.groupBy("src").agg(F.count(F.lit(1)).alias("_links"))
+    heavy = per_src.where(F.col("_links") > limit).select("src")
+    # At most 4 * partitions rows by the argument above.
+    heavy = F.broadcast(heavy.withColumn("_heavy", F.lit(True)))
+    marked = weights.join(heavy, "src", "left")
+    normal = marked.where(F.col("_heavy").isNull()).drop("_heavy")
+    hot = marked.where(F.col("_heavy")).drop("_heavy")
+    return (normal.repartition(partitions, "src").persist(),
+            hot.repartition(partitions).persist())
+
+
 def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
              reset: float = RESET_PROBABILITY) -> DataFrame:
     """Fixed-round PageRank scaled so that ranks sum to the node count.
@@ -225,25 +253,35 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
     The loop state is ``s(v)``, the incoming sum of nodes that receive links;
     every other node sits at ``reset``.  Link weights are computed once and
     kept hash-partitioned by ``src``, so each round shuffles only the
-    node-sized state, never the links.  The state is written out every few
-    rounds to bound the plan and the work a lost executor has to redo.
+    node-sized state and the per-destination partial sums, never the links.
+    Links of heavy sources are kept apart and meet a broadcast of their few
+    sources' ranks.  The state is written out every few rounds to bound the
+    plan and the work a lost executor has to redo.
     """
     damping = 1.0 - reset
     out_deg = graph.pairs.groupBy("src").agg(F.sum("n").alias("out_n"))
     weights = (graph.pairs.join(out_deg, "src")
                .select("src", "dst", (F.col("n") / F.col("out_n")).alias("w")))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weights = weights.repartition(partitions, "src").persist()
+    normal, hot = _split_by_source_load(weights, partitions)
+    hot_sources = hot.select("src").distinct().persist()
+    has_hot = not hot_sources.isEmpty()
     store = Materializer(spark, "pagerank")
     try:
         # Round 1: every rank is 1.
-        sums = weights.groupBy(F.col("dst").alias("v")).agg(F.sum("w").alias("s"))
+        sums = normal.unionByName(hot).groupBy(F.col("dst").alias("v")).agg(F.sum("w").alias("s"))
         path = None
         for k in range(2, rounds + 1):
-            joined = weights.join(sums, weights["src"] == sums["v"], "left")
             rank_u = F.lit(reset) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))
-            sums = joined.groupBy(F.col("dst").alias("v")).agg(
-                F.sum(F.col("w") * rank_u).alias("s"))
+            spread = normal.join(sums, normal["src"] == sums["v"], "left")
+            contrib = spread.select("dst", (F.col("w") * rank_u).alias("c"))
+            if has_hot:
+                hot_state = sums.join(hot_sources, sums["v"] == hot_sources["src"], "left_semi")
+                # One row per heavy source: bounded as in _split_by_source_load.
+                concentrated = hot.join(F.broadcast(hot_state), hot["src"] == hot_state["v"], "left")
+                contrib = contrib.unionByName(
+                    concentrated.select("dst", (F.col("w") * rank_u).alias("c")))
+            sums = contrib.groupBy(F.col("dst").alias("v")).agg(F.sum("c").alias("s"))
             if k % PAGERANK_ROUNDS_PER_WRITE == 0 and k < rounds:
                 sums, nxt_path = store.write(sums, f"round{k:02d}")
                 store.release(path)
@@ -253,7 +291,9 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
                                    * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
         raw, _ = store.write(raw, "final")
     finally:
-        weights.unpersist()
+        normal.unpersist()
+        hot.unpersist()
+        hot_sources.unpersist()
     total = raw.agg(F.sum("r")).scalar()
     count = raw.agg(F.count(F.lit(1))).scalar()
     return raw.select("node_id", (F.col("r") * count / total).alias("pagerank"))

@@ -152,3 +152,14 @@ def test_components_by_day_matches_union_find(spark, small_dir):
         for c in labels.values():
             sizes[c] = sizes.get(c, 0) + 1
         assert (edges, comps, largest) == (len(kept), len(sizes), max(sizes.values()))
+
+
+def test_pagerank_with_a_heavy_source(spark):
+    # One source names most nodes, so its links exceed a partition's fair share.
+    nodes = list(range(400))
+    links = [(5, d) for d in range(400) if d != 5] + [(i, (i * 7) % 400) for i in range(0, 400, 3)]
+    g = _graph(spark, nodes, links)
+    ranks = {r.node_id: r.pagerank for r in G.pagerank(spark, g).collect()}
+    want = _pagerank_reference(nodes, links)
+    for n in nodes:
+        assert ranks[n] == pytest.approx(want[n], rel=1e-9)
