@@ -37,6 +37,7 @@ class ForestSettings:
     test_ratio: float = 0.3
     split_seed: int = 42
     balanced: bool = False
+    max_memory_mb: int = 1024
 
 
 def model_rows(merged: DataFrame) -> DataFrame:
@@ -62,10 +63,13 @@ def _stable_order(df: DataFrame) -> DataFrame:
 def pipeline(settings: ForestSettings, weighted: bool = False) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(INPUT_COLUMNS), outputCol="inputs_vector",
                                 handleInvalid="error")
+    # A larger per-pass memory budget splits more tree nodes per pass over the
+    # data, and cached node ids spare re-walking the trees for every row.
     forest = RandomForestClassifier(
         labelCol="target", featuresCol="inputs_vector", numTrees=settings.num_trees,
         maxDepth=settings.max_depth, seed=settings.seed, impurity=settings.impurity,
-        featureSubsetStrategy=settings.feature_subset)
+        featureSubsetStrategy=settings.feature_subset, maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=True)
     if weighted:
         forest.setWeightCol("weight")
     return Pipeline(stages=[assembler, forest])
