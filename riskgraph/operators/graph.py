@@ -294,9 +294,9 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
         normal.unpersist()
         hot.unpersist()
         hot_sources.unpersist()
-    total = raw.agg(F.sum("r")).scalar()
-    count = raw.agg(F.count(F.lit(1))).scalar()
-    return raw.select("node_id", (F.col("r") * count / total).alias("pagerank"))
+    stats = raw.agg(F.struct(F.sum("r").alias("t"), F.count(F.lit(1)).alias("n"))).scalar()
+    return raw.select("node_id", (F.col("r") * stats.getField("n") / stats.getField("t"))
+                      .alias("pagerank"))
 
 
 # ---------------------------------------------------------------- features

@@ -203,3 +203,21 @@ def ingest_archive(spark: SparkSession, archive_path: str, out_dir: str) -> Data
     archive.read_masks(spark, archive_path).write.mode("overwrite").parquet(f"{out_dir}/masks")
     nodes.write.mode("overwrite").parquet(f"{out_dir}/nodes")
     return spark.read.schema(NODE_TABLE_SCHEMA).parquet(f"{out_dir}/nodes")
+
+
+def ingest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The node table written by stage 1: every borrower, values narrowed to the table types."""
+    n, _ = ingest(spark, data_dir)
+    return spark.table(n)
+
+
+def ingest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge table written by stage 1: every link record without its load time."""
+    _, e = ingest(spark, data_dir)
+    return spark.table(e)
+
+
+def sampled_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The induced links of the 10 % stratified sample, both ends in the new dense ids."""
+    _, e = sampled_ingest(spark, data_dir)
+    return spark.table(e)
