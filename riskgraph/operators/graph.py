@@ -28,6 +28,8 @@ MAX_COMPONENT_ROUNDS = 200
 ROUNDS_PER_CHECK = 2
 # PageRank rounds between writes of the rank state.
 PAGERANK_ROUNDS_PER_WRITE = 5
+# Fewer links than this never make a partition a straggler on their own.
+MIN_HEAVY_SOURCE_LINKS = 1 << 17
 
 
 def known_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -220,16 +222,18 @@ def component_sizes(components: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- pagerank
 
-def _split_by_source_load(weights: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+def _split_by_source_load(weights: DataFrame, partitions: int,
+                          min_heavy: int) -> tuple[DataFrame, DataFrame]:
     """Separate links of heavy sources from the rest.
 
-    A source with more links than a fair share of one partition would make
-    the partition holding it a straggler.  Heavy sources number at most
-    ``4 * partitions`` (their links add up to no more than all links), so
-    their ranks can be broadcast each round; their links stay spread evenly.
+    A source with more links than a fair share of one partition (and at
+    least ``min_heavy``) would make the partition holding it a straggler.
+    Heavy sources number at most ``4 * partitions`` (their links add up to no
+    more than all links), so their ranks can be broadcast each round; their
+    links stay spread evenly.
     """
     total = weights.count()
-    limit = max(1, total // (4 * partitions))
+    limit = max(min_heavy, total // (4 * partitions), 1)
     per_src = weights.groupBy("src").agg(F.count(F.lit(1)).alias("_links"))
     heavy = per_src.where(F.col("_links") > limit).select("src")
     # At most 4 * partitions rows by the argument above.
@@ -242,7 +246,7 @@ def _split_by_source_load(weights: DataFrame, partitions: int) -> tuple[DataFram
 
 
 def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
-             reset: float = RESET_PROBABILITY) -> DataFrame:
+             reset: float = RESET_PROBABILITY, min_heavy: int = MIN_HEAVY_SOURCE_LINKS) -> DataFrame:
     """Fixed-round PageRank scaled so that ranks sum to the node count.
 
     r0 = 1; r(k+1)(v) = reset + (1 - reset) * sum over links u->v of r(k)(u) / outdeg(u);
@@ -263,7 +267,7 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
     weights = (graph.pairs.join(out_deg, "src")
                .select("src", "dst", (F.col("n") / F.col("out_n")).alias("w")))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    normal, hot = _split_by_source_load(weights, partitions)
+    normal, hot = _split_by_source_load(weights, partitions, min_heavy)
     hot_sources = hot.select("src").distinct().persist()
     has_hot = not hot_sources.isEmpty()
     store = Materializer(spark, "pagerank")
@@ -282,7 +286,10 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
                 contrib = contrib.unionByName(
                     concentrated.select("dst", (F.col("w") * rank_u).alias("c")))
             sums = contrib.groupBy(F.col("dst").alias("v")).agg(F.sum("c").alias("s"))
-            if k % PAGERANK_ROUNDS_PER_WRITE == 0 and k < rounds:
+            # With heavy sources the state feeds two joins; writing it every round
+            # keeps each round's plan from recomputing the previous ones.
+            every = 1 if has_hot else PAGERANK_ROUNDS_PER_WRITE
+            if k % every == 0 and k < rounds:
                 sums, nxt_path = store.write(sums, f"round{k:02d}")
                 store.release(path)
                 path = nxt_path

@@ -159,7 +159,7 @@ def test_pagerank_with_a_heavy_source(spark):
     nodes = list(range(400))
     links = [(5, d) for d in range(400) if d != 5] + [(i, (i * 7) % 400) for i in range(0, 400, 3)]
     g = _graph(spark, nodes, links)
-    ranks = {r.node_id: r.pagerank for r in G.pagerank(spark, g).collect()}
+    ranks = {r.node_id: r.pagerank for r in G.pagerank(spark, g, min_heavy=10).collect()}
     want = _pagerank_reference(nodes, links)
     for n in nodes:
         assert ranks[n] == pytest.approx(want[n], rel=1e-9)
