@@ -58,21 +58,26 @@ def dense_rank(df: DataFrame, key: str, out: str = "new_id",
 
 
 def smallest_per_group(df: DataFrame, group: str, key: str, tiebreak: str,
-                       quota: DataFrame, bucket_bits: int = 10) -> DataFrame:
+                       quota: DataFrame, bucket_bits: int | None = None) -> DataFrame:
     """Keep the ``quota`` rows with the smallest ``(key, tiebreak)`` in each group.
 
     ``key`` must be a uniformly spread 64-bit value (a hash), so its top bits
     make balanced buckets.  Buckets entirely under the quota pass without a
     window; only the one bucket that straddles each quota is ranked.
-    ``quota`` holds ``(group, quota)``.
+    ``quota`` holds ``(group, quota)``.  By default the bucket count grows with
+    the input so that a bucket holds about ``ROWS_PER_BUCKET`` rows at most.
     """
-    shift = 64 - bucket_bits
+    if bucket_bits is None:
+        n = df.count()
+        bucket_bits = max(10, math.ceil(math.log2(max(1, n) / ROWS_PER_BUCKET)) + 1)
+    shift = 64 - min(bucket_bits, 30)
     b = df.withColumn("_bucket", F.shiftright(F.col(key), shift))
     counts = b.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     plan = (_bucket_offsets(counts, [group]).join(quota, group)
             .where(F.col("_offset") < F.col("quota"))
             .select(group, "_bucket", "_offset", "_rows", "quota"))
-    # At most (groups x 2^bucket_bits) rows: a bounded table.
+    # At most groups x 2^bucket_bits rows, and 2^bucket_bits is below
+    # 4 n / ROWS_PER_BUCKET (or 1024): a bounded table.
     b = b.join(F.broadcast(plan), [group, "_bucket"])
     whole = b.where(F.col("_offset") + F.col("_rows") <= F.col("quota"))
     edge = b.where(F.col("_offset") + F.col("_rows") > F.col("quota"))

@@ -121,8 +121,7 @@ FROM borrowers b LEFT JOIN i ON i.node_id = b.node_id LEFT JOIN o ON o.node_id =
 
 # Minimum-label propagation with a keyed recursive CTE: each round keeps one
 # label per node and only lowers it.
-_COMPONENTS_CTE = f"""{_EDGES_CTE},
-u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+_LABELS = """u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
 lab(node_id, c) USING KEY (node_id) AS (
   SELECT node_id, node_id FROM borrowers
   UNION
@@ -130,6 +129,8 @@ lab(node_id, c) USING KEY (node_id) AS (
    GROUP BY u.b
    HAVING min(lab.c) < (SELECT min(r.c) FROM recurring.lab r WHERE r.node_id = u.b)))"""
 
+_COMPONENTS_CTE = f"{_EDGES_CTE},\n{_LABELS}"
+
 CONNECTED_COMPONENTS_SQL = (f"WITH RECURSIVE {_COMPONENTS_CTE} "
                             "SELECT node_id, c AS component FROM lab")
 
@@ -145,8 +146,8 @@ COMPONENT_SIZE_DISTRIBUTION_SQL = f"""WITH RECURSIVE {_COMPONENTS_CTE},
 s AS (SELECT c AS component, count(*) AS size FROM lab GROUP BY c)
 SELECT size, count(*) AS components, size * count(*) AS borrowers FROM s GROUP BY size"""
 
-_PAGERANK_CTE = f"""{_EDGES_CTE},
-w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS w FROM e),
+# Ten rounds of the PageRank recurrence, then the rescale to the node count.
+_RANKS = """w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS w FROM e),
 p(i, node_id, r) AS (
   SELECT 0, node_id, 1.0::DOUBLE FROM borrowers
   UNION ALL
@@ -157,4 +158,42 @@ p(i, node_id, r) AS (
   WHERE i < 10 GROUP BY i, node_id),
 pr AS (SELECT node_id, r * count(*) OVER () / sum(r) OVER () AS pagerank FROM p WHERE i = 10)"""
 
+_PAGERANK_CTE = f"{_EDGES_CTE},\n{_RANKS}"
+
+_DEGREES = """i AS (SELECT dst AS node_id, count(*) AS n FROM e GROUP BY dst),
+o AS (SELECT src AS node_id, count(*) AS n FROM e GROUP BY src)"""
+
+# Every borrower with component, PageRank and zero-filled degrees.
+_FEATURES_CTE = f"""{_EDGES_CTE},
+{_LABELS},
+{_RANKS},
+{_DEGREES},
+gf AS (SELECT b.node_id, lab.c AS component, pr.pagerank,
+              coalesce(i.n, 0) AS in_degree, coalesce(o.n, 0) AS out_degree,
+              coalesce(i.n, 0) + coalesce(o.n, 0) AS degree
+       FROM borrowers b JOIN lab ON lab.node_id = b.node_id JOIN pr ON pr.node_id = b.node_id
+       LEFT JOIN i ON i.node_id = b.node_id LEFT JOIN o ON o.node_id = b.node_id)"""
+
+GRAPH_FEATURES_SQL = f"WITH RECURSIVE {_FEATURES_CTE} SELECT * FROM gf"
+
+MERGED_FEATURES_SQL = f"""WITH RECURSIVE {_FEATURES_CTE}
+SELECT b.node_id, b.features, b.label, gf.component, gf.pagerank, gf.in_degree, gf.out_degree,
+       gf.degree
+FROM borrowers b JOIN gf ON gf.node_id = b.node_id WHERE b.label IN (0, 1)"""
+
+ASSEMBLED_FEATURES_SQL = f"""WITH RECURSIVE {_FEATURES_CTE}
+SELECT b.node_id, b.label,
+       list_concat(list_transform(b.features, lambda v: v::DOUBLE),
+                   [gf.component::DOUBLE, gf.pagerank, gf.in_degree::DOUBLE,
+                    gf.out_degree::DOUBLE, gf.degree::DOUBLE]) AS inputs
+FROM borrowers b JOIN gf ON gf.node_id = b.node_id
+WHERE b.label IN (0, 1) AND len(b.features) = 17
+  AND NOT list_bool_or(list_transform(b.features, lambda v: v IS NULL OR isnan(v)))"""
+
+TOP_PAGERANK_NODES_SQL = f"""WITH RECURSIVE {_FEATURES_CTE}
+SELECT (row_number() OVER (ORDER BY gf.pagerank DESC, gf.node_id))::INT AS rank, gf.node_id,
+       gf.pagerank, b.label, gf.in_degree, gf.out_degree
+FROM gf JOIN borrowers b ON b.node_id = gf.node_id
+ORDER BY gf.pagerank DESC, gf.node_id LIMIT 20"""
+
 PAGERANK_SQL = f"WITH RECURSIVE {_PAGERANK_CTE} SELECT node_id, pagerank FROM pr"

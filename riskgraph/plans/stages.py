@@ -51,15 +51,22 @@ def _count(df: DataFrame) -> F.Column:
 def ingest(spark: SparkSession, data_dir: str, prefix: str = "") -> tuple[str, str]:
     """Write every borrower and link to node and edge tables and register them."""
     raw = tables.read_all(spark, data_dir)
-    root = output_root(spark, data_dir, "tables")
     nodes = raw.borrowers.select(F.col("node_id").cast("long"),
                                  F.col("features").cast("array<float>"),
                                  F.col("label").cast("int"))
     edges = raw.contact_links.select(*EDGE_TABLE_SCHEMA.fieldNames())
-    nodes.write.mode("overwrite").parquet(f"{root}/{prefix}nodes")
-    edges.write.mode("overwrite").parquet(f"{root}/{prefix}edges")
-    n = catalog.register_external(spark, f"{prefix}nodes", f"{root}/{prefix}nodes", NODE_TABLE_SCHEMA)
-    e = catalog.register_external(spark, f"{prefix}edges", f"{root}/{prefix}edges", EDGE_TABLE_SCHEMA)
+    return _write_and_register(spark, nodes, edges, prefix, NODE_TABLE_SCHEMA)
+
+
+def _write_and_register(spark: SparkSession, nodes: DataFrame, edges: DataFrame, prefix: str,
+                        node_schema: T.StructType) -> tuple[str, str]:
+    """Replace the node and edge folders and declare them as external tables."""
+    node_dir = catalog.external_location(spark, f"{prefix}nodes")
+    edge_dir = catalog.external_location(spark, f"{prefix}edges")
+    nodes.write.mode("overwrite").parquet(node_dir)
+    edges.write.mode("overwrite").parquet(edge_dir)
+    n = catalog.register_external(spark, f"{prefix}nodes", node_dir, node_schema)
+    e = catalog.register_external(spark, f"{prefix}edges", edge_dir, EDGE_TABLE_SCHEMA)
     return n, e
 
 
@@ -84,12 +91,7 @@ def sampled_ingest(spark: SparkSession, data_dir: str, fraction: float = samplin
              .select(F.col("new_id").alias("node_id"), F.col("node_id").alias("old_node_id"),
                      "features", "label"))
     edges = sampling.remap_links(raw.contact_links.select(*EDGE_TABLE_SCHEMA.fieldNames()), id_map)
-    root = output_root(spark, data_dir, "tables")
-    nodes.write.mode("overwrite").parquet(f"{root}/{prefix}nodes")
-    edges.write.mode("overwrite").parquet(f"{root}/{prefix}edges")
-    n = catalog.register_external(spark, f"{prefix}nodes", f"{root}/{prefix}nodes", SAMPLED_NODE_SCHEMA)
-    e = catalog.register_external(spark, f"{prefix}edges", f"{root}/{prefix}edges", EDGE_TABLE_SCHEMA)
-    return n, e
+    return _write_and_register(spark, nodes, edges, prefix, SAMPLED_NODE_SCHEMA)
 
 
 def sampled_graph_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
