@@ -1,4 +1,4 @@
-"""Graph measures on hand-checkable graphs and against plain-Python references."""
+"""Graph measures on hand-checkable graphs and against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def _union_find(nodes, links):
     return {n: min(members) for members in groups.values() for n in members}
 
 
-def _pagerank_reference(nodes, links, rounds=10, reset=0.15):
+def _pagerank_by_hand(nodes, links, rounds=10, reset=0.15):
     known = set(nodes)
     edges = [(s, d) for s, d in links if s in known and d in known]
     out = {}
@@ -79,7 +79,7 @@ def _pagerank_reference(nodes, links, rounds=10, reset=0.15):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_components_and_pagerank_match_references(spark, seed):
+def test_components_and_pagerank_match_plain_python(spark, seed):
     rnd = random.Random(seed)
     # Sparse ids with a block above 2^31, a long path, a hub and dangling ends.
     nodes = sorted(set(rnd.sample(range(1, 400), 120)) | {2**33 + i for i in range(15)})
@@ -91,7 +91,7 @@ def test_components_and_pagerank_match_references(spark, seed):
     comps = {r.node_id: r.component for r in G.connected_components(spark, g).collect()}
     assert comps == _union_find(nodes, links)
     ranks = {r.node_id: r.pagerank for r in G.pagerank(spark, g).collect()}
-    want = _pagerank_reference(nodes, links)
+    want = _pagerank_by_hand(nodes, links)
     assert ranks.keys() == want.keys()
     for n in nodes:
         assert ranks[n] == pytest.approx(want[n], rel=1e-9)
@@ -160,6 +160,6 @@ def test_pagerank_with_a_heavy_source(spark):
     links = [(5, d) for d in range(400) if d != 5] + [(i, (i * 7) % 400) for i in range(0, 400, 3)]
     g = _graph(spark, nodes, links)
     ranks = {r.node_id: r.pagerank for r in G.pagerank(spark, g, min_heavy=10).collect()}
-    want = _pagerank_reference(nodes, links)
+    want = _pagerank_by_hand(nodes, links)
     for n in nodes:
         assert ranks[n] == pytest.approx(want[n], rel=1e-9)

@@ -15,6 +15,7 @@ GOOD = [0.5] * 17
 
 
 def test_node_rules_in_order(spark):
+    # Borrower rows made up for the test, one per rule plus legal odd values.
     rows = [
         (1, None, 0), (2, [0.5] * 16, 0), (3, [0.5] * 16 + [None], 0),
         (4, [0.5] * 16 + [float("nan")], 0), (5, GOOD, None), (6, GOOD, 7),
@@ -28,6 +29,7 @@ def test_node_rules_in_order(spark):
 
 
 def test_link_rules_in_order(spark):
+    # Made-up borrowers and links, one link per rule plus a legal repeated self-link.
     nodes = spark.createDataFrame([(1, GOOD, 0), (2, GOOD, 0)], BORROWERS_SCHEMA)
     rows = [(None, 1, 0, 1), (3, 1, 0, 1), (1, 3, 0, 1), (1, 2, 12, 1), (1, 2, None, 1),
             (1, 2, 0, 0), (1, 2, 0, None), (1, 1, 11, 821), (1, 1, 11, 821)]
@@ -38,6 +40,7 @@ def test_link_rules_in_order(spark):
 
 
 def test_mask_rules(spark):
+    # Made-up mask entries: unknown id, background borrower, two masks, a repeat, a clean one.
     nodes = spark.createDataFrame([(1, GOOD, 0), (2, GOOD, -1), (3, GOOD, 1), (4, GOOD, 1)],
                                   BORROWERS_SCHEMA)
     masks = spark.createDataFrame([(9, "train"), (2, "test"), (3, "train"), (3, "valid"),
