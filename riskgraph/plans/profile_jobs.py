@@ -88,7 +88,8 @@ def duplicate_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_LINK_REPORT_SQL = """
-SELECT src, dst, edge_type, edge_timestamp, loaded_at, count(*) AS copies
+SELECT src, dst, edge_type, edge_timestamp, timezone('UTC', loaded_at) AS loaded_at,
+       count(*) AS copies
 FROM contact_links GROUP BY ALL HAVING count(*) > 1
 """
 

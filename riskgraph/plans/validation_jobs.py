@@ -61,7 +61,7 @@ def edge_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EDGE_VALIDATION_SQL = """
-SELECT src, dst, edge_type, edge_timestamp, loaded_at, reason
+SELECT src, dst, edge_type, edge_timestamp, timezone('UTC', loaded_at) AS loaded_at, reason
 FROM (SELECT l.*, CASE
         WHEN l.src IS NULL OR l.dst IS NULL THEN 'null_end'
         WHEN l.src NOT IN (SELECT node_id FROM borrowers) THEN 'dangling_src'
