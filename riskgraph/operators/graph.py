@@ -245,6 +245,51 @@ def _split_by_source_load(weights: DataFrame, partitions: int,
             hot.repartition(partitions).persist())
 
 
+@dataclass
+class _LinkWeights:
+    """Per-link share ``w = n / outdeg(src)``, split by source load (see above)."""
+
+    normal: DataFrame
+    hot: DataFrame
+    hot_sources: DataFrame
+    has_hot: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, graph: Graph, min_heavy: int) -> "_LinkWeights":
+        out_deg = graph.pairs.groupBy("src").agg(F.sum("n").alias("out_n"))
+        weights = (graph.pairs.join(out_deg, "src")
+                   .select("src", "dst", (F.col("n") / F.col("out_n")).alias("w")))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        normal, hot = _split_by_source_load(weights, partitions, min_heavy)
+        hot_sources = hot.select("src").distinct().persist()
+        return cls(normal, hot, hot_sources, not hot_sources.isEmpty())
+
+    def spread(self, state: DataFrame, rank_of_source: F.Column, how: str) -> DataFrame:
+        """``(dst, c)``: each link's contribution ``w * rank_of_source``.
+
+        ``state`` holds ``(v, s)`` per source node; ``rank_of_source`` is an
+        expression over ``s`` (NULL when a source has no state row).
+        """
+        joined = self.normal.join(state, self.normal["src"] == state["v"], how)
+        contrib = joined.select("dst", (F.col("w") * rank_of_source).alias("c"))
+        if self.has_hot:
+            hot_state = state.join(self.hot_sources, state["v"] == self.hot_sources["src"], "left_semi")
+            # One row per heavy source: bounded as in _split_by_source_load.
+            concentrated = self.hot.join(F.broadcast(hot_state), self.hot["src"] == hot_state["v"], how)
+            contrib = contrib.unionByName(
+                concentrated.select("dst", (F.col("w") * rank_of_source).alias("c")))
+        return contrib
+
+    def write_every(self) -> int:
+        # With heavy sources the state feeds two joins; writing it every round
+        # keeps each round's plan from recomputing the previous ones.
+        return 1 if self.has_hot else PAGERANK_ROUNDS_PER_WRITE
+
+    def release(self) -> None:
+        for df in (self.normal, self.hot, self.hot_sources):
+            df.unpersist()
+
+
 def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
              reset: float = RESET_PROBABILITY, min_heavy: int = MIN_HEAVY_SOURCE_LINKS) -> DataFrame:
     """Fixed-round PageRank scaled so that ranks sum to the node count.
@@ -263,33 +308,18 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
     plan and the work a lost executor has to redo.
     """
     damping = 1.0 - reset
-    out_deg = graph.pairs.groupBy("src").agg(F.sum("n").alias("out_n"))
-    weights = (graph.pairs.join(out_deg, "src")
-               .select("src", "dst", (F.col("n") / F.col("out_n")).alias("w")))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    normal, hot = _split_by_source_load(weights, partitions, min_heavy)
-    hot_sources = hot.select("src").distinct().persist()
-    has_hot = not hot_sources.isEmpty()
+    links = _LinkWeights.of(spark, graph, min_heavy)
     store = Materializer(spark, "pagerank")
     try:
         # Round 1: every rank is 1.
-        sums = normal.unionByName(hot).groupBy(F.col("dst").alias("v")).agg(F.sum("w").alias("s"))
+        sums = links.normal.unionByName(links.hot).groupBy(F.col("dst").alias("v")).agg(
+            F.sum("w").alias("s"))
         path = None
+        rank_u = F.lit(reset) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))
         for k in range(2, rounds + 1):
-            rank_u = F.lit(reset) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))
-            spread = normal.join(sums, normal["src"] == sums["v"], "left")
-            contrib = spread.select("dst", (F.col("w") * rank_u).alias("c"))
-            if has_hot:
-                hot_state = sums.join(hot_sources, sums["v"] == hot_sources["src"], "left_semi")
-                # One row per heavy source: bounded as in _split_by_source_load.
-                concentrated = hot.join(F.broadcast(hot_state), hot["src"] == hot_state["v"], "left")
-                contrib = contrib.unionByName(
-                    concentrated.select("dst", (F.col("w") * rank_u).alias("c")))
+            contrib = links.spread(sums, rank_u, "left")
             sums = contrib.groupBy(F.col("dst").alias("v")).agg(F.sum("c").alias("s"))
-            # With heavy sources the state feeds two joins; writing it every round
-            # keeps each round's plan from recomputing the previous ones.
-            every = 1 if has_hot else PAGERANK_ROUNDS_PER_WRITE
-            if k % every == 0 and k < rounds:
+            if k % links.write_every() == 0 and k < rounds:
                 sums, nxt_path = store.write(sums, f"round{k:02d}")
                 store.release(path)
                 path = nxt_path
@@ -298,14 +328,48 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
                                    * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
         raw, _ = store.write(raw, "final")
     finally:
-        normal.unpersist()
-        hot.unpersist()
-        hot_sources.unpersist()
+        links.release()
     stats = raw.agg(F.struct(F.sum("r").alias("t"), F.count(F.lit(1)).alias("n"))).scalar()
     return raw.select("node_id", (F.col("r") * stats.getField("n") / stats.getField("t"))
                       .alias("pagerank"))
 
 
+def fraud_proximity(spark: SparkSession, graph: Graph, seeds: DataFrame,
+                    rounds: int = PAGERANK_ROUNDS, reset: float = RESET_PROBABILITY,
+                    min_heavy: int = MIN_HEAVY_SOURCE_LINKS) -> DataFrame:
+    """Personalised PageRank that restarts at the seed nodes (guilt by association).
+
+    r0 = 1/S on each of the S seeds, 0 elsewhere;
+    r(k+1)(v) = reset * [v is a seed] / S + (1 - reset) * sum over links u->v of r(k)(u) / outdeg(u).
+    Scores are returned as they are (rank reaching a node without out-links
+    is not passed on), so they sum to at most 1; nodes no seed reaches score
+    0, and every score is 0 when there are no seeds.  Runs on the same link
+    weights and round structure as ``pagerank``.
+    """
+    damping = 1.0 - reset
+    links = _LinkWeights.of(spark, graph, min_heavy)
+    seed_ids = seeds.select(F.col("node_id").alias("v")).distinct()
+    share = F.try_divide(F.lit(1.0), seed_ids.agg(F.count(F.lit(1))).scalar())
+    restart = seed_ids.select("v", (F.lit(reset) * share).alias("s"))
+    store = Materializer(spark, "fraud_proximity")
+    try:
+        state = seed_ids.select("v", share.alias("s"))
+        path = None
+        for k in range(1, rounds + 1):
+            contrib = links.spread(state, F.col("s"), "inner")
+            moved = contrib.groupBy(F.col("dst").alias("v")).agg(
+                (F.lit(damping) * F.sum("c")).alias("s"))
+            state = moved.unionByName(restart).groupBy("v").agg(F.sum("s").alias("s"))
+            if k % links.write_every() == 0 or k == rounds:
+                state, nxt_path = store.write(state, f"round{k:02d}")
+                store.release(path)
+                path = nxt_path
+    finally:
+        links.release()
+    return (graph.nodes.join(state, graph.nodes["node_id"] == state["v"], "left")
+            .select("node_id", F.coalesce("s", F.lit(0.0)).alias("score")))
+
+
 # ---------------------------------------------------------------- features
 
 def graph_features(spark: SparkSession, graph: Graph) -> DataFrame:

@@ -163,3 +163,33 @@ def test_pagerank_with_a_heavy_source(spark):
     want = _pagerank_by_hand(nodes, links)
     for n in nodes:
         assert ranks[n] == pytest.approx(want[n], rel=1e-9)
+
+
+def _proximity_by_hand(nodes, links, seeds, rounds=10, reset=0.15):
+    known = set(nodes)
+    edges = [(s, d) for s, d in links if s in known and d in known]
+    out = {}
+    for s, _ in edges:
+        out[s] = out.get(s, 0) + 1
+    share = 1.0 / len(seeds)
+    r = {n: (share if n in seeds else 0.0) for n in nodes}
+    for _ in range(rounds):
+        acc = {n: 0.0 for n in nodes}
+        for s, d in edges:
+            acc[d] += r[s] / out[s]
+        r = {n: (reset * share if n in seeds else 0.0) + (1 - reset) * acc[n] for n in nodes}
+    return r
+
+
+def test_fraud_proximity_matches_plain_python(spark):
+    seeds = {0, 4}
+    g = _graph(spark, range(9), NINE_LINKS)
+    seed_df = spark.createDataFrame([(s,) for s in seeds], "node_id long")
+    got = {r.node_id: r.score for r in G.fraud_proximity(spark, g, seed_df).collect()}
+    want = _proximity_by_hand(range(9), NINE_LINKS, seeds)
+    for n in range(9):
+        assert got[n] == pytest.approx(want[n], abs=1e-12)
+    heavy = {r.node_id: r.score for r in G.fraud_proximity(spark, g, seed_df, min_heavy=1).collect()}
+    assert all(heavy[n] == pytest.approx(want[n], abs=1e-12) for n in range(9))
+    none = G.fraud_proximity(spark, g, seed_df.limit(0)).agg(F.max("score")).first()[0]
+    assert none == 0.0
