@@ -56,3 +56,16 @@ def test_refuses_object_members(tmp_path):
     np.savez(path, x=np.array([{"a": 1}, None], dtype=object))
     with pytest.raises(archive.ArchiveError, match="objects"):
         archive.read_members(path)
+
+
+def test_folder_of_archives(spark, tmp_path):
+    a = _arrays(300, 10)
+    for i in range(3):
+        np.savez(str(tmp_path / f"part{i}.npz"), **a)
+    (tmp_path / "notes.txt").write_text("not an archive")
+    df = archive.read_arrays(spark, str(tmp_path), ["x", "y"], rows_per_partition=100)
+    assert df.rdd.getNumPartitions() == 9
+    assert df.count() == 900
+    assert df.select("file").distinct().count() == 3
+    scan = archive.read_members_table(spark, str(tmp_path))
+    assert scan.select("file").distinct().count() == 3
