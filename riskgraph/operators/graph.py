@@ -220,6 +220,34 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
+def merge_into_components(spark: SparkSession, assignment: DataFrame,
+                          new_pairs: DataFrame) -> DataFrame:
+    """Component assignment after adding links ``new_pairs(src, dst)``.
+
+    ``assignment(node_id, component)`` lists every node with a link so far,
+    each under its component's smallest id.  The new links are lifted onto
+    the components of their ends; the few components they join are merged
+    with the star algorithm on that small graph, and only then are members
+    relabelled.  Nodes first linked here join the assignment.
+    """
+    comp = assignment.select("node_id", "component")
+    ends = new_pairs.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    a = comp.select(F.col("node_id").alias("src"), F.col("component").alias("ca"))
+    b = comp.select(F.col("node_id").alias("dst"), F.col("component").alias("cb"))
+    lifted = (ends.join(a, "src", "left").join(b, "dst", "left")
+              .select(F.coalesce("ca", "src").alias("src"), F.coalesce("cb", "dst").alias("dst"),
+                      F.lit(1).alias("n"))
+              .where(F.col("src") != F.col("dst")))
+    stars = component_edges(spark, lifted)
+    moved = stars.select(F.col("x").alias("component"), F.col("y").alias("_to"))
+    touched = ends.select(F.explode(F.array("src", "dst")).alias("node_id")).distinct()
+    members = comp.unionByName(
+        touched.join(comp.select("node_id"), "node_id", "left_anti")
+        .select("node_id", F.col("node_id").alias("component")))
+    return (members.join(moved, "component", "left")
+            .select("node_id", F.coalesce("_to", "component").alias("component")))
+
+
 # ---------------------------------------------------------------- pagerank
 
 def _split_by_source_load(weights: DataFrame, partitions: int,

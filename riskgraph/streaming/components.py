@@ -35,26 +35,6 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> DataFrame:
     return spark.read.schema(ASSIGNMENT).parquet(_version_path(root, done[-1]))
 
 
-def merge_links(spark: SparkSession, assignment: DataFrame, new_links: DataFrame) -> DataFrame:
-    """The assignment after adding ``new_links(src, dst)`` (both ends known borrowers)."""
-    comp = assignment.select("node_id", "component")
-    ends = new_links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    a = comp.select(F.col("node_id").alias("src"), F.col("component").alias("ca"))
-    b = comp.select(F.col("node_id").alias("dst"), F.col("component").alias("cb"))
-    lifted = (ends.join(a, "src", "left").join(b, "dst", "left")
-              .select(F.coalesce("ca", "src").alias("src"), F.coalesce("cb", "dst").alias("dst"),
-                      F.lit(1).alias("n"))
-              .where(F.col("src") != F.col("dst")))
-    stars = G.component_edges(spark, lifted)
-    moved = stars.select(F.col("x").alias("component"), F.col("y").alias("_to"))
-    touched = ends.select(F.explode(F.array("src", "dst")).alias("node_id")).distinct()
-    members = comp.unionByName(
-        touched.join(comp.select("node_id"), "node_id", "left_anti")
-        .select("node_id", F.col("node_id").alias("component")))
-    return (members.join(moved, "component", "left")
-            .select("node_id", F.coalesce("_to", "component").alias("component")))
-
-
 def start(links: DataFrame, borrowers: DataFrame, root: str, available_now: bool = True):
     ids = borrowers.select("node_id")
 
@@ -64,7 +44,7 @@ def start(links: DataFrame, borrowers: DataFrame, root: str, available_now: bool
         known = known.join(ids.select(F.col("node_id").alias("src")), "src", "left_semi")
         known = known.join(ids.select(F.col("node_id").alias("dst")), "dst", "left_semi")
         previous = _latest_version(spark, root, batch_id)
-        merged = merge_links(spark, previous, known.select("src", "dst"))
+        merged = G.merge_into_components(spark, previous, known.select("src", "dst"))
         merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
         for old in range(batch_id - 2, -1, -1):
             if not path_exists(spark, _version_path(root, old)):

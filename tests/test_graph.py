@@ -133,11 +133,13 @@ def test_degrees_sum_to_edge_count(spark, small_dir):
     assert (d[0], d[1], d[2]) == (e, e, 2 * e)
 
 
-def test_components_by_day_matches_union_find(spark, small_dir):
+@pytest.mark.parametrize("strategy", ["side_by_side", "one_by_one"])
+def test_components_by_day_matches_union_find(spark, small_dir, strategy):
     import duckdb
 
     from riskgraph.plans.fraud_jobs import components_by_day
-    got = {r.day: (r.edges, r.components, r.largest) for r in components_by_day(spark, small_dir).collect()}
+    got = {r.day: (r.edges, r.components, r.largest)
+           for r in components_by_day(spark, small_dir, strategy).collect()}
     con = duckdb.connect()
     nodes = [r[0] for r in con.sql(f"SELECT node_id FROM '{small_dir}/borrowers.parquet'").fetchall()]
     links = con.sql(f"""SELECT l.src, l.dst, l.edge_timestamp FROM '{small_dir}/contact_links.parquet' l
