@@ -11,9 +11,11 @@ day is emitted again marked ``closed``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -23,6 +25,10 @@ from riskgraph.sources.tables import DAY_ONE_EPOCH_SECONDS
 from riskgraph.streaming.common import (job_root, latest_per_key, read_batches, run_available,
                                         table_stream, write_batch)
 
+# Code from this module runs in Python workers; ship it by value so that
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALLOWED_LATENESS_DAYS = 7
 ARRIVAL_DISORDER = "1 hour"
 DAY_COUNTS = "edge_timestamp int, accepted_rows long, late_rows long, closed boolean"
