@@ -193,13 +193,16 @@ def sampled_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- archives
 
-def ingest_archive(spark: SparkSession, archive_path: str, out_dir: str) -> DataFrame:
+def ingest_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Stage 1 from an array archive: node, edge and mask tables written as Parquet.
 
     Members ``x``/``y`` become nodes (id = row position), ``edge_index`` with
     ``edge_type`` and ``edge_timestamp`` become edges, and the three mask
-    index members become ``(node_id, mask)`` rows.  Returns the node table.
+    index members become ``(node_id, mask)`` rows.  The tables go to this
+    library's output folder for the archive, replacing an earlier ingest of
+    it.  Returns the node table.
     """
+    out_dir = output_root(spark, archive_path, "archive_tables")
     nodes = archive.read_nodes(spark, archive_path)
     archive.read_edges(spark, archive_path).write.mode("overwrite").parquet(f"{out_dir}/edges")
     archive.read_masks(spark, archive_path).write.mode("overwrite").parquet(f"{out_dir}/masks")

@@ -18,8 +18,11 @@ EDGE_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def write_parquet(df: DataFrame, folder: str) -> DataFrame:
-    """Write an unpartitioned Parquet folder, replacing its contents; read it back."""
+def replace_parquet(df: DataFrame, folder: str) -> DataFrame:
+    """Write an unpartitioned Parquet folder, replacing its contents; read it back.
+
+    The jobs call it only with folders under this library's own output root.
+    """
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -27,7 +30,7 @@ def write_parquet(df: DataFrame, folder: str) -> DataFrame:
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table written to Parquet and read back, NULLs, NaNs and ragged arrays intact."""
     nodes = tables.read_borrowers(spark, data_dir).select("node_id", "features", "label")
-    return write_parquet(nodes, output_root(spark, data_dir, "tables") + "/nodes_roundtrip")
+    return replace_parquet(nodes, output_root(spark, data_dir, "tables") + "/nodes_roundtrip")
 
 
 def external_table(spark: SparkSession, data_dir: str) -> DataFrame:

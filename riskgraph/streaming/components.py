@@ -37,6 +37,7 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> DataFrame:
 
 def start(links: DataFrame, borrowers: DataFrame, root: str, available_now: bool = True):
     ids = borrowers.select("node_id")
+    written: list[int] = []
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -46,10 +47,11 @@ def start(links: DataFrame, borrowers: DataFrame, root: str, available_now: bool
         previous = _latest_version(spark, root, batch_id)
         merged = G.merge_into_components(spark, previous, known.select("src", "dst"))
         merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
-        for old in range(batch_id - 2, -1, -1):
-            if not path_exists(spark, _version_path(root, old)):
-                break
+        # Keep the previous version for a replay; drop older ones this run wrote.
+        for old in [b for b in written if b < batch_id - 1]:
             remove_own_dir(spark, _version_path(root, old))
+            written.remove(old)
+        written.append(batch_id)
 
     writer = links.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -56,8 +56,8 @@ def test_parquet_roundtrip_keeps_odd_values(spark, tmp_path):
     rows = [(1, None, None), (2, [float("nan"), None, 1.0], 3), (2**40, [], -1)]
     df = spark.createDataFrame(rows, BORROWERS_SCHEMA)
     folder = str(tmp_path / "nodes")
-    table_jobs.write_parquet(df.limit(1), folder)
-    back = sorted(table_jobs.write_parquet(df, folder).collect(), key=lambda r: r.node_id)
+    table_jobs.replace_parquet(df.limit(1), folder)
+    back = sorted(table_jobs.replace_parquet(df, folder).collect(), key=lambda r: r.node_id)
     assert len(back) == 3
     assert back[0].features is None and back[0].label is None
     assert math.isnan(back[1].features[0]) and back[1].features[1] is None
