@@ -44,3 +44,14 @@ def test_top_pagerank_nodes_ordered(spark, small_dir):
     rows = fraud_jobs.top_pagerank_nodes(spark, small_dir).collect()
     assert [r.rank for r in rows] == list(range(1, 21))
     assert all((a.pagerank, -a.node_id) >= (b.pagerank, -b.node_id) for a, b in zip(rows, rows[1:]))
+
+
+def test_full_run_report_laws(spark, small_dir):
+    r = stages.fraud_risk_run(spark, small_dir).first()
+    assert r.tp + r.fp + r.tn + r.fn == r.test_rows
+    assert r.accuracy == (r.tp + r.tn) / r.test_rows
+    assert (r.feature_count, r.num_trees, r.max_depth) == (22, 50, 10)
+    written = {row.output: row.rows for row in stages.graph_profile(spark, small_dir).collect()}
+    assert written["top_components"] == 20
+    assert written["pagerank_histogram"] == 51 and written["degree_histograms"] == 153
+    assert written["pagerank_density"] in (0, 200)
