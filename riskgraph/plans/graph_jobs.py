@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgraph.operators import graph as G
@@ -66,15 +66,9 @@ def top_components(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     """The k largest components, largest first (ties broken by component id)."""
     sizes = component_sizes(spark, data_dir)
     top = sizes.orderBy(F.desc("size"), F.asc("component")).limit(k)
-    return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"),
-        "component", "size")
-
-
-def _rank_window():
-    from pyspark.sql import Window
     # At most k rows reach this window: it ranks the top-k result only.
-    return Window.orderBy(F.desc("size"), F.asc("component"))
+    w = Window.orderBy(F.desc("size"), F.asc("component"))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "component", "size")
 
 
 def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
