@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgraph.llm import pieces, quality
+from riskgraph.llm import personal_data, pieces, quality
 from riskgraph.llm.line_dedup import drop_shared_lines
 from riskgraph.llm.near_copies import near_copy_groups
 from riskgraph.llm.packing import pack
@@ -49,3 +49,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of equal length."""
     return pack(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, personal_data.BASE_KINDS),
+                        F.sha2(places("base_spans"), 256).alias("base_sha256"), places("spans").alias("spans"))

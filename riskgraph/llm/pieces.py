@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -58,6 +59,9 @@ class PieceEncoder:
     all others.  Other models are refused.
     """
 
+    # Made anew in each process.
+    OWN = ("apart", "words", "inner", "automaton")
+
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -104,13 +108,11 @@ class PieceEncoder:
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.apart: dict[int, bool] = {}
-        self.words = _Words(self._text_of_word)
-        self.inner = _Words(self._text_of_inner)
-        self.codes = _Words(self._codes_of_word)
+        self.words = _Words(partial(self._text_of, SPACE))
+        self.inner = _Words(partial(self._text_of, ""))
 
     def __getstate__(self):
-        state = {k: v for k, v in self.__dict__.items() if k not in ("apart", "words", "inner", "codes", "automaton")}
-        return state
+        return {k: v for k, v in self.__dict__.items() if k not in self.OWN}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
@@ -199,26 +201,14 @@ class PieceEncoder:
         at = at or 1
         return at if 0 < at < len(word) and word[at - 1:at + 1] not in self.neighbours else 0
 
-    def _text_of_word(self, word: str) -> tuple[str, str]:
-        if word[:1] == "\n" and "\n" not in self.ids:
-            at = 0
-        elif not (at := self._cut(word)):
-            ids = self.word_ids(SPACE + word)
-            return " ".join(map(str, ids)), self._surface(ids)
-        (ids, surface), (more, rest) = self.words[word[:at]], self.inner[word[at:]]
-        return f"{ids} {more}", surface + rest
-
-    def _text_of_inner(self, word: str) -> tuple[str, str]:
-        """As for a word, but without a space before it."""
+    def _text_of(self, lead: str, word: str) -> tuple[str, str]:
+        """Ids in decimal and the text they decode to, of a word after ``lead`` (a space or nothing)."""
         if not (at := self._cut(word)):
-            ids = self.word_ids(word)
+            ids = self.word_ids(lead + word)
             return " ".join(map(str, ids)), self._surface(ids)
-        (ids, surface), (more, rest) = self.inner[word[:at]], self.inner[word[at:]]
+        (ids, surface), (more, rest) = (self.words if lead else self.inner)[word[:at]], self.inner[word[at:]]
         return f"{ids} {more}", surface + rest
 
-    def _codes_of_word(self, word: str) -> bytes:
-        return np.array(self.word_ids(SPACE + word), dtype="<u4").tobytes()
-
     def _run(self, spaces: int) -> list[int]:
         whole, rest = divmod(spaces, self.longest_run)
         return [self.ids[SPACE * self.longest_run]] * whole + [self.ids[p] for p in self._merged(list(SPACE * rest))]
@@ -253,12 +243,6 @@ class PieceEncoder:
         self.inner.trim()
         return " ".join([u[0] for u in units] + [end]), "".join([u[1] for u in units])[1:]
 
-    def word_codes(self, words: list[str]) -> np.ndarray:
-        """Ids of the words, each taken after one space, as one array."""
-        codes = np.frombuffer(b"".join([self.codes[w] for w in words]), dtype="<u4")
-        self.codes.trim()
-        return codes
-
     def _surface(self, ids: list[int]) -> str:
         """The text of ids, the leading space still there; stray bytes give U+FFFD."""
         if self.bytes_of.keys().isdisjoint(ids):
@@ -280,16 +264,16 @@ class PieceEncoder:
         return re.sub("^ ", "", self._surface(ids))
 
 
-def load_encoder(path: str | None = None) -> PieceEncoder:
-    """The encoder of a model file, by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``."""
+def model_bytes(path: str | None = None) -> bytes:
+    """A SentencePiece model file, by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return PieceEncoder(file.read())
+        return file.read()
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None):
     """The encoder as a broadcast variable: its size is that of the vocabulary, and
     each Python worker keeps the words it has met from one task to the next."""
-    return spark.sparkContext.broadcast(load_encoder(path))
+    return spark.sparkContext.broadcast(PieceEncoder(model_bytes(path)))
 
 
 def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None,

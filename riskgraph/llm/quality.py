@@ -8,12 +8,15 @@ over all documents; texts far outside them are rejected.
 
 from __future__ import annotations
 
+import base64
+import os
+
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgraph.llm.arrow_batches import map_texts
-from riskgraph.llm.pieces import shared_encoder
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
@@ -32,26 +35,59 @@ MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bi
             "chars_per_token double, byte_share double, token_entropy double, length_class int")
 
 
+class Vocabulary:
+    """A public byte-level BPE vocabulary, read from a ``.tiktoken`` rank file."""
+
+    PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+        self._open()
+
+    def _open(self):
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=self.PATTERN, mergeable_ranks=self.ranks,
+                                          special_tokens={})
+        # Tokens that are part of a character: the vocabulary has no piece for it.
+        self.stray = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
+        self.stray[[self.ranks[bytes([b])] for b in range(128, 256)]] = True
+
+    def __getstate__(self):
+        return {"ranks": self.ranks}
+
+    def __setstate__(self, state):
+        self.ranks = state["ranks"]
+        self._open()
+
+    def tokens(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), dtype=np.int64)
+
+
 def _repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     """Words in windows of ``window`` words that occur at least twice."""
-    if len(words) <= window:
+    count = len(words) - window + 1
+    if count < 2:
         return 0
-    numbers: dict[bytes, int] = {}
-    codes = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.int64)
-    seen = codes[:len(codes) - window + 1]
+    # Windows with different hashes differ, which settles most texts.
+    hashes = np.fromiter(map(hash, words), dtype=np.int64, count=len(words))
+    mixed = hashes[:count].copy()
     for k in range(1, window):
-        if int(seen.max()) >= (1 << 62) // len(numbers):  # keep the product within 64 bits
-            seen = np.unique(seen, return_inverse=True)[1]
-        seen = seen * len(numbers) + codes[k:len(codes) - window + 1 + k]
-    _, which, times = np.unique(seen, return_inverse=True, return_counts=True)
-    starts = np.flatnonzero(times[which] > 1)
+        mixed = mixed * 1_000_003 + hashes[k:count + k]
+    mixed.sort()
+    if (mixed[1:] != mixed[:-1]).all():
+        return 0
+    times: dict[tuple, int] = {}
+    windows = list(zip(*(words[k:] for k in range(window))))
+    for w in windows:
+        times[w] = times.get(w, 0) + 1
+    starts = np.flatnonzero(np.fromiter(map(times.__getitem__, windows), dtype=np.int64, count=count) > 1)
     marked = np.zeros(len(words), dtype=bool)
     for k in range(window):
         marked[starts + k] = True
     return int(marked.sum())
 
 
-def measure_text(text: str | None, encoder) -> tuple:
+def measure_text(text: str | None, vocabulary: Vocabulary) -> tuple:
     """The values named in ``MEASURES``; token measures are None without words."""
     text = text or ""
     words = text.encode().split()
@@ -65,20 +101,24 @@ def measure_text(text: str | None, encoder) -> tuple:
               repeated, _repeated_words(words))
     if not words:
         return *counts, None, None, None, None
-    tokens = encoder.word_codes(b" ".join(words).decode().split(" "))
+    tokens = vocabulary.tokens(b" ".join(words).decode())
     times = np.bincount(tokens)
     share = times[times > 0] / len(tokens)
-    from_bytes = times[[b for b in encoder.bytes_of if b < len(times)]].sum()
+    from_bytes = times[vocabulary.stray[:len(times)]].sum()
     # Half octaves: within one, the entropy hardly depends on the length.
     return (*counts, counts[1] / len(tokens), float(from_bytes / len(tokens)),
             float(-(share * np.log2(share)).sum()), int(2 * np.log2(len(tokens))))
 
 
 def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
-            model: str | None = None) -> DataFrame:
-    """Add the columns of ``MEASURES``."""
-    encoder = shared_encoder(docs.sparkSession, model)
-    return map_texts(docs, text, lambda: lambda value: measure_text(value, encoder.value), MEASURES, keep)
+            ranks: str | None = None) -> DataFrame:
+    """Add the columns of ``MEASURES``.
+
+    ``ranks`` is the vocabulary's file, by default ``byte_bpe_multi_50k.tiktoken`` in ``TOKENIZER_DIR``.
+    """
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))  # a fixed vocabulary
+    return map_texts(docs, text, lambda: lambda value: measure_text(value, vocabulary.value), MEASURES, keep)
 
 
 def base_failed():
