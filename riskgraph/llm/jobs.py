@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgraph.llm import personal_data, pieces, quality
+from riskgraph.llm import personal_data, pieces, quality, web_archive
 from riskgraph.llm.line_dedup import drop_shared_lines
+from riskgraph.llm.main_text import extract_main_text
 from riskgraph.llm.near_copies import near_copy_groups
 from riskgraph.llm.packing import pack
 from riskgraph.session import checkpoint_root
@@ -58,3 +59,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *map(count, personal_data.BASE_KINDS),
                         F.sha2(places("base_spans"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a record of compressed web archives, read back from them."""
+    return web_archive.archived_pages(_table(spark, data_dir, "pages"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = extract_main_text(_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return found.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
