@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgraph.llm import personal_data, pieces, quality, web_archive
+from riskgraph.llm import personal_data, pieces, quality, text_tree, web_archive
+from riskgraph.llm.license_scan import scan_licences
 from riskgraph.llm.line_dedup import drop_shared_lines
 from riskgraph.llm.main_text import extract_main_text
 from riskgraph.llm.near_copies import near_copy_groups
@@ -71,3 +72,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = extract_main_text(_table(spark, data_dir, "pages"), keep=["page_id", "url"])
     return found.select("page_id", "url", F.col("main_text").alias("text"),
                         F.length("main_text").cast("long").alias("n_chars"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree fingerprints of every document and of an edited version of it, with their likeness."""
+    compared = text_tree.compare_with_edits(_table(spark, data_dir, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                           "edited_fingerprint", "near_edited", "near_next")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and detected licences of every document."""
+    return scan_licences(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
