@@ -74,16 +74,22 @@ def missing_profile(labelled: DataFrame, size: int = FEATURE_WIDTH) -> DataFrame
     """Per label and position: present, missing-coded, NaN and NULL elements, mean of the rest.
 
     Arrays are exploded with their positions, so ragged rows contribute to the
-    positions they have; positions past ``size`` are ignored.
+    positions they have; positions past ``size`` are ignored, and those that no
+    array reaches have counts of 0.
     """
     cells = (labelled.where(F.col("features").isNotNull())
              .select("label", F.posexplode("features").alias("position", "v"))
              .where(F.col("position") < size))
     usable = F.col("v").isNotNull() & ~F.isnan("v") & (F.col("v") != MISSING_CODE)
-    return cells.groupBy("label", F.col("position").cast("int").alias("position")).agg(
+    found = cells.groupBy("label", F.col("position").cast("int").alias("position")).agg(
         F.count(F.lit(1)).alias("present"),
         F.count_if(F.col("v") == MISSING_CODE).alias("missing_code"),
         F.count_if(F.isnan("v")).alias("nan_values"),
         F.count_if(F.col("v").isNull()).alias("null_values"),
         F.avg(F.when(usable, F.col("v").cast("double"))).alias("mean_value"),
     )
+    spark = labelled.sparkSession
+    grid = spark.range(2 * size).select((F.col("id") % 2).cast("int").alias("label"),
+                                        F.floor(F.col("id") / 2).cast("int").alias("position"))
+    return grid.join(found, ["label", "position"], "left").fillna(
+        0, ["present", "missing_code", "nan_values", "null_values"])

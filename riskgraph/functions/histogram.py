@@ -66,9 +66,8 @@ def log_density(values: DataFrame, value: str, bins: int = BINS,
     """Gaussian kernel density of log10(value) on an even grid, scaled to overlay the histogram.
 
     Bandwidth is Scott's rule, sample standard deviation times n^(-1/5).  Equal
-    values are grouped first; each grid point is one sum in a single
-    point is a sum over the grouped values, combined map-side.  Empty when the spread is 0
-    or fewer than two values exist.
+    values are grouped first; each grid point is a sum over the grouped values,
+    combined map-side.  Empty when the spread is 0 or fewer than two values exist.
     """
     x = values.where(F.col(value) > 0).select(F.log10(F.col(value).cast("double")).alias("x"))
     stats = x.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
@@ -82,9 +81,9 @@ def log_density(values: DataFrame, value: str, bins: int = BINS,
     # sums combine map-side, so only points x partitions rows are shuffled.
     point = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
     spread = grouped.select("x", "c", point.alias("point"))
-    kernel = F.exp(-0.5 * F.pow((lo + F.col("point") * step - F.col("x")) / h, 2))
+    kernel = F.exp(-0.5 * F.pow(F.try_divide(lo + F.col("point") * step - F.col("x"), h), F.lit(2)))
     rows = spread.groupBy("point").agg(F.sum(F.col("c") * kernel).alias("s"))
-    scale = (hi - lo) / bins / (h * math.sqrt(2 * math.pi))
+    scale = F.try_divide((hi - lo) / bins, h * math.sqrt(2 * math.pi))
     return (rows.select(F.col("point").cast("int").alias("point"), (lo + F.col("point") * step).alias("x"),
                         (F.col("s") * scale).alias("density"))
             .where((sd > 0) & (n >= 2)))

@@ -26,8 +26,6 @@ PAGERANK_ROUNDS = 10
 MAX_COMPONENT_ROUNDS = 200
 # Star rounds between convergence checks; a round on converged stars changes nothing.
 ROUNDS_PER_CHECK = 2
-# Working sets at least this large set finished components aside after each check.
-SET_ASIDE_MIN_EDGES = 1 << 20
 # PageRank rounds between writes of the rank state.
 PAGERANK_ROUNDS_PER_WRITE = 5
 # Fewer links than this never make a partition a straggler on their own.
@@ -184,39 +182,17 @@ class ComponentsNotConverged(RuntimeError):
     """Raised instead of returning a partial component assignment."""
 
 
-def _finished_stars(edges: DataFrame, bad: DataFrame, by: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """Split edges into finished stars and the rest.
-
-    A star none of whose nodes breaks the star-forest rule touches no other
-    edge, so it is a whole component and later rounds would not change it.
-    """
-    bad_x = bad.select(*by, F.col("v").alias("x"))
-    bad_y = bad.select(*by, F.col("v").alias("y"))
-    touched = (edges.join(bad_x, [*by, "x"], "left_semi").select(*by, "y")
-               .unionByName(edges.join(bad_y, [*by, "y"], "left_semi").select(*by, "y"))
-               .distinct())
-    return (edges.join(touched, [*by, "y"], "left_anti"),
-            edges.join(touched, [*by, "y"], "left_semi"))
-
-
 def component_edges(spark: SparkSession, pairs: DataFrame, by: tuple[str, ...] = (),
-                    max_rounds: int = MAX_COMPONENT_ROUNDS,
-                    set_aside_min_edges: int = SET_ASIDE_MIN_EDGES) -> DataFrame:
+                    max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
     """Alternate large-star and small-star steps until the edges form stars.
 
-    Each round is written to the checkpoint folder, so the plan never grows
-    and a lost executor recomputes one round at most.  While the working set
-    holds at least ``set_aside_min_edges`` edges, stars that are already whole
-    components are set aside after each check, so later rounds only carry the
-    components still merging (the size is taken once, from the first edge
-    set).  Returns ``(by, x, y)`` edges from every
-    non-minimal node ``x`` to its component's smallest id ``y``; nodes
-    without edges do not appear.
+    Each pair of rounds is written to the checkpoint folder, so the plan never
+    grows and a lost executor recomputes one pair at most.  Returns ``(by, x, y)``
+    edges from every non-minimal node ``x`` to its component's smallest id ``y``;
+    nodes without edges do not appear.  Only that last table stays on disk.
     """
     store = Materializer(spark, "components")
     edges, path = store.write(_undirected_edges(pairs, by), "edges")
-    set_aside = edges.count() >= set_aside_min_edges
-    finished: list[DataFrame] = []
     for done in range(0, max_rounds, ROUNDS_PER_CHECK):
         log.info("components: %d star rounds done", done)
         step = edges
@@ -225,22 +201,8 @@ def component_edges(spark: SparkSession, pairs: DataFrame, by: tuple[str, ...] =
         nxt, nxt_path = store.write(step, "round")
         store.release(path)
         edges, path = nxt, nxt_path
-        bad = _star_forest_violations(edges, by).select(*by, "v")
-        if set_aside:
-            bad, bad_path = store.write(bad, "unsettled")
-        if bad.isEmpty():
-            out = edges
-            for part in finished:
-                out = out.unionByName(part)
-            return out
-        if set_aside:
-            whole, rest = _finished_stars(edges, bad, by)
-            whole, _ = store.write(whole, "finished")
-            finished.append(whole)
-            nxt, nxt_path = store.write(rest, "active")
-            store.release(path)
-            store.release(bad_path)
-            edges, path = nxt, nxt_path
+        if _star_forest_violations(edges, by).isEmpty():
+            return edges
     store.close()
     raise ComponentsNotConverged(
         f"connected components did not converge within {max_rounds} rounds")

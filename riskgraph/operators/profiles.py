@@ -83,7 +83,7 @@ def duplicate_link_report(links: DataFrame) -> DataFrame:
 
 
 def split_class_balance(masks: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Per mask: distinct entries by the listed borrower's class, and the fraud share."""
+    """Per mask, also an empty one: distinct entries by the listed borrower's class, and the fraud share."""
     entries = masks.select("node_id", "mask").distinct()
     known = borrowers.select("node_id", "label").withColumn("_known", F.lit(True))
     e = entries.join(known, "node_id", "left")
@@ -94,6 +94,8 @@ def split_class_balance(masks: DataFrame, borrowers: DataFrame) -> DataFrame:
         F.count_if(F.col("_known") & (lab.isNull() | ~lab.isin(0, 1))).alias("other"),
         F.count_if(F.col("_known").isNull()).alias("unknown"),
     )
+    names = masks.sparkSession.createDataFrame([("train",), ("valid",), ("test",)], "mask string")
+    out = names.join(out, "mask", "left").fillna(0)
     return out.withColumn("fraud_share", F.try_divide(
         F.col("fraud").cast("double"), (F.col("normal") + F.col("fraud")).cast("double")))
 

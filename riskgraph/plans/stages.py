@@ -7,8 +7,8 @@
 4. model     70/30 split, random forest, metrics, saved model and report
 5. profile   largest components, log-scale histograms and a density curve
 
-Each stage reads what the previous one wrote, so a stage can be re-run on
-its own.  Table folders live under the warehouse, keyed by the input folder.
+Each job runs the stages it needs on its own inputs; a stage reads the tables that
+the one before it saved.  Table folders live under the warehouse.
 """
 
 from __future__ import annotations
@@ -29,11 +29,7 @@ from riskgraph.sources import archive, catalog, tables
 
 log = logging.getLogger(__name__)
 
-NODE_TABLE_SCHEMA = T.StructType([
-    T.StructField("node_id", T.LongType()),
-    T.StructField("features", T.ArrayType(T.FloatType())),
-    T.StructField("label", T.IntegerType()),
-])
+NODE_TABLE_SCHEMA = tables.BORROWERS_SCHEMA
 SAMPLED_NODE_SCHEMA = T.StructType([
     T.StructField("node_id", T.LongType()),
     T.StructField("old_node_id", T.LongType()),
@@ -61,13 +57,8 @@ def ingest(spark: SparkSession, data_dir: str, prefix: str = "") -> tuple[str, s
 def _write_and_register(spark: SparkSession, nodes: DataFrame, edges: DataFrame, prefix: str,
                         node_schema: T.StructType) -> tuple[str, str]:
     """Replace the node and edge folders and declare them as external tables."""
-    node_dir = catalog.external_location(spark, f"{prefix}nodes")
-    edge_dir = catalog.external_location(spark, f"{prefix}edges")
-    nodes.write.mode("overwrite").parquet(node_dir)
-    edges.write.mode("overwrite").parquet(edge_dir)
-    n = catalog.register_external(spark, f"{prefix}nodes", node_dir, node_schema)
-    e = catalog.register_external(spark, f"{prefix}edges", edge_dir, EDGE_TABLE_SCHEMA)
-    return n, e
+    return (catalog.write_external(nodes, f"{prefix}nodes", node_schema),
+            catalog.write_external(edges, f"{prefix}edges", EDGE_TABLE_SCHEMA))
 
 
 def graph_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +156,7 @@ def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 5 on the saved graph features: one row per written profile table."""
     n, e = ingest(spark, data_dir)
     feats = build_graph_features(spark, spark.table(n), spark.table(e))
-    return profile(spark, feats, output_root(spark, data_dir, "profile"))
+    return profile(spark, feats, f"{catalog.table_root(spark)}/riskgraph_profile/stage")
 
 
 # ---------------------------------------------------------------- runs
@@ -175,9 +166,9 @@ def fraud_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     n, e = ingest(spark, data_dir)
     feats = build_graph_features(spark, spark.table(n), spark.table(e))
     merged = merge_features(spark.table(n), feats)
-    report = train_model(spark, merged, output_root(spark, data_dir, "models") + "/run_forest",
-                         output_root(spark, data_dir, "reports") + "/run_forest")
-    profile(spark, feats, output_root(spark, data_dir, "profile"))
+    root = catalog.table_root(spark)
+    report = train_model(spark, merged, f"{root}/riskgraph_models/run_forest", f"{root}/riskgraph_reports/run_forest")
+    profile(spark, feats, f"{root}/riskgraph_profile/run")
     return report
 
 
@@ -187,8 +178,9 @@ def sampled_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = spark.table(n)
     feats = build_graph_features(spark, nodes, spark.table(e), "sampled_graph_features")
     merged = merge_features(nodes, feats, "sampled_merged_features")
-    return train_model(spark, merged, output_root(spark, data_dir, "models") + "/sampled_forest",
-                       output_root(spark, data_dir, "reports") + "/sampled_forest")
+    root = catalog.table_root(spark)
+    return train_model(spark, merged, f"{root}/riskgraph_models/sampled_forest",
+                       f"{root}/riskgraph_reports/sampled_forest")
 
 
 # ---------------------------------------------------------------- archives

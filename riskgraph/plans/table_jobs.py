@@ -36,10 +36,7 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges written to a folder, declared as an external table, and scanned by name."""
     links = tables.read_contact_links(spark, data_dir).select(*EDGE_TABLE_SCHEMA.fieldNames())
-    folder = catalog.external_location(spark, "edges_external")
-    links.write.mode("overwrite").parquet(folder)
-    name = catalog.register_external(spark, "edges_external", folder, EDGE_TABLE_SCHEMA)
-    return spark.table(name)
+    return spark.table(catalog.write_external(links, "edges_external", EDGE_TABLE_SCHEMA))
 
 
 def managed_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,24 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def _input_stamp(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at or directly in ``path``.  Folders count by
+    name only, so a table stored as a folder may get new files."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return ""
+    return repr(sorted((s.getPath().getName(), 0, 0) if s.isDirectory()
+                       else (s.getPath().getName(), s.getLen(), s.getModificationTime())
+                       for s in fs.listStatus(jpath)))
+
+
 def output_root(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Stable folder for a job's outputs derived from one input folder.
+    """Stable folder for what a job keeps about one input folder.
 
-    Re-running a job on the same inputs replaces the same folder, so catalog
-    tables registered over it keep their location.
+    Running a job again on the same inputs finds the same folder; once an input file
+    is replaced, what was kept about the old one no longer answers.
     """
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1((data_dir.rstrip("/") + _input_stamp(spark, data_dir)).encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/riskgraph_{kind}/{tag}"
 
 

@@ -2,37 +2,25 @@
 
 A record of day d is accepted when it is loaded before the end of day d plus
 seven days, otherwise it is late and also written to a side table; the rule
-reads only the record's own columns, so batching cannot change it.  Per-day
-counts are kept as operator state keyed by day: each micro-batch emits the
-running counts of the days it touched, and once the arrival watermark
-(``loaded_at`` minus a small disorder allowance) passes a day's deadline the
-day is emitted again marked ``closed``.
+reads only the record's own columns, so neither batching nor the order of files
+can change it.  Each micro-batch is reduced to one row per day with built-in
+aggregates; the counts are the sums over batches.  Once the arrival clock (the
+latest ``loaded_at`` minus a small disorder allowance) passes a day's deadline,
+the day's count is written to the table of closed days.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskgraph.operators.profiles import day_start_micros
-from riskgraph.sources.tables import DAY_ONE_EPOCH_SECONDS
-from riskgraph.streaming.common import (job_root, latest_per_key, read_batches, run_available,
-                                        table_stream, write_batch)
-
-# Code from this module runs in Python workers; ship it by value so that
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from riskgraph.streaming.common import job_root, read_batches, run_available, table_stream, write_batch
 
 ALLOWED_LATENESS_DAYS = 7
-ARRIVAL_DISORDER = "1 hour"
-DAY_COUNTS = "edge_timestamp int, accepted_rows long, late_rows long, closed boolean"
-DAY_STATE = "accepted long, late long, closed boolean"
+ARRIVAL_DISORDER_MICROS = 3_600_000_000
+BATCH_COUNTS = "edge_timestamp int, accepted_rows long, late_rows long, latest long"
+CLOSED_COUNTS = "edge_timestamp int, accepted_rows long, late_rows long"
 LINK_COLUMNS = "src bigint, dst bigint, edge_type int, edge_timestamp int, loaded_at timestamp"
 
 
@@ -48,62 +36,48 @@ def with_verdict(links: DataFrame) -> DataFrame:
         "accepted", (F.unix_micros("loaded_at") < deadline_micros(F.col("edge_timestamp"))).cast("int"))
 
 
-def _deadline_ms(day: int) -> int:
-    return (DAY_ONE_EPOCH_SECONDS + (day - 1 + 1 + ALLOWED_LATENESS_DAYS) * 86_400) * 1000
-
-
-def _count_day(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add this batch's records of one day to its state; emit running or closing counts."""
-    day = int(key[0])
-    accepted, late, closed = state.get if state.exists else (0, 0, False)
-    if state.hasTimedOut:
-        state.update((accepted, late, True))
-        yield pd.DataFrame({"edge_timestamp": [day], "accepted_rows": [accepted],
-                            "late_rows": [late], "closed": [True]})
-        return
-    for pdf in batches:
-        ok = int(pdf["accepted"].sum())
-        accepted += ok
-        late += len(pdf) - ok
-    if not closed:
-        if _deadline_ms(day) > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(_deadline_ms(day))
-        else:
-            closed = True
-    state.update((accepted, late, closed))
-    yield pd.DataFrame({"edge_timestamp": [day], "accepted_rows": [accepted],
-                        "late_rows": [late], "closed": [closed]})
-
-
-def day_counts(links: DataFrame) -> DataFrame:
-    """Streaming per-day counts, updated each batch and closed after the allowance."""
-    marked = with_verdict(links).select("edge_timestamp", "loaded_at", "accepted")
-    return (marked.withWatermark("loaded_at", ARRIVAL_DISORDER).groupBy("edge_timestamp")
-            .applyInPandasWithState(_count_day, DAY_COUNTS, DAY_STATE, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+def batch_counts(links: DataFrame) -> DataFrame:
+    """Accepted and late records per day, and the latest arrival among them."""
+    return with_verdict(links).groupBy("edge_timestamp").agg(
+        F.sum("accepted").alias("accepted_rows"), F.sum(1 - F.col("accepted")).alias("late_rows"),
+        F.max(F.unix_micros("loaded_at")).alias("latest"))
 
 
-def start(links: DataFrame, root: str, available_now: bool = True):
-    """Start the counting query and the late-record query; returns both."""
-    def counts_batch(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, f"{root}/days", batch_id)
+def _totals(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("edge_timestamp").agg(
+        F.sum("accepted_rows").alias("accepted_rows"), F.sum("late_rows").alias("late_rows"),
+        F.max("batch_id").alias("changed"))
 
-    def late_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(with_verdict(batch).where(F.col("accepted") == 0).drop("accepted"),
-                    f"{root}/late", batch_id)
 
-    counting = (day_counts(links).writeStream.outputMode("update").foreachBatch(counts_batch)
-                .option("checkpointLocation", f"{root}/checkpoint_days"))
-    diverting = links.writeStream.foreachBatch(late_batch).option(
-        "checkpointLocation", f"{root}/checkpoint_late")
-    if available_now:
-        counting, diverting = counting.trigger(availableNow=True), diverting.trigger(availableNow=True)
-    return counting.start(), diverting.start()
+def start(links: DataFrame, root: str, available_now: bool = True):
+    """Start the counting query; a replayed batch replaces what it wrote before."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(with_verdict(batch).where(F.col("accepted") == 0).drop("accepted"), f"{root}/late", batch_id)
+        write_batch(batch_counts(batch), f"{root}/days", batch_id)
+        seen = read_batches(spark, f"{root}/days", BATCH_COUNTS).where(F.col("batch_id") <= batch_id)
+        clock = seen.agg(F.max("latest").alias("now"),
+                         F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))).alias("before"))
+        deadline = deadline_micros(F.col("edge_timestamp")) + ARRIVAL_DISORDER_MICROS
+        # One row with the clock joins one row per day.
+        due = _totals(seen).join(F.broadcast(clock), deadline <= F.col("now")).where(
+            (F.col("changed") == batch_id) | F.col("before").isNull() | (deadline > F.col("before")))
+        write_batch(due.select("edge_timestamp", "accepted_rows", "late_rows"), f"{root}/closed", batch_id)
+
+    query = links.writeStream.foreachBatch(count).option("checkpointLocation", f"{root}/checkpoint")
+    return (query.trigger(availableNow=True) if available_now else query).start()
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    batches = read_batches(spark, f"{root}/days", DAY_COUNTS)
-    return latest_per_key(batches, "edge_timestamp", ["accepted_rows", "late_rows", "closed"])
+    """Accepted and late records per day over all batches so far."""
+    return _totals(read_batches(spark, f"{root}/days", BATCH_COUNTS)).drop("changed")
+
+
+def closed_days(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the days whose allowance has passed, as last written."""
+    written = read_batches(spark, f"{root}/closed", CLOSED_COUNTS)
+    return written.groupBy("edge_timestamp").agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in ("accepted_rows", "late_rows")])
 
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:
@@ -113,6 +87,5 @@ def late_records(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and late link counts per day after all arriving records are read."""
     root = job_root(spark, data_dir, "daily_links")
-    for q in start(table_stream(spark, data_dir), root):
-        run_available(q)
-    return current_counts(spark, root).select("edge_timestamp", "accepted_rows", "late_rows")
+    run_available(start(table_stream(spark, data_dir), root))
+    return current_counts(spark, root)

@@ -133,13 +133,12 @@ def test_degrees_sum_to_edge_count(spark, small_dir):
     assert (d[0], d[1], d[2]) == (e, e, 2 * e)
 
 
-@pytest.mark.parametrize("strategy", ["side_by_side", "one_by_one"])
-def test_components_by_day_matches_union_find(spark, small_dir, strategy):
+def test_components_by_day_matches_union_find(spark, small_dir):
     import duckdb
 
     from riskgraph.plans.fraud_jobs import components_by_day
     got = {r.day: (r.edges, r.components, r.largest)
-           for r in components_by_day(spark, small_dir, strategy).collect()}
+           for r in components_by_day(spark, small_dir).collect()}
     con = duckdb.connect()
     nodes = [r[0] for r in con.sql(f"SELECT node_id FROM '{small_dir}/borrowers.parquet'").fetchall()]
     links = con.sql(f"""SELECT l.src, l.dst, l.edge_timestamp FROM '{small_dir}/contact_links.parquet' l
@@ -195,17 +194,3 @@ def test_fraud_proximity_matches_plain_python(spark):
     assert all(heavy[n] == pytest.approx(want[n], abs=1e-12) for n in range(9))
     none = G.fraud_proximity(spark, g, seed_df.limit(0)).agg(F.max("score")).first()[0]
     assert none == 0.0
-
-
-def test_components_with_finished_stars_set_aside(spark):
-    import random
-    rnd = random.Random(7)
-    nodes = list(range(300))
-    links = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(150)]
-    links += [(i, i + 1) for i in range(200, 260)]
-    b, ln = graph_tables(spark, nodes, links)
-    pairs = G.Graph.from_tables(b, ln).pairs
-    stars = G.component_edges(spark, pairs, set_aside_min_edges=0)
-    got = {r.x: r.y for r in stars.collect()}
-    want = _union_find(nodes, links)
-    assert got == {n: c for n, c in want.items() if n != c}

@@ -83,4 +83,4 @@ def test_density_matches_numpy(spark):
 
 def test_density_empty_for_constant_values(spark):
     df = spark.createDataFrame([(2.0,)] * 3, "v double")
-    assert histogram.log_density(df, "v").count() == 0
+    assert histogram.log_density(df, "v").collect() == []

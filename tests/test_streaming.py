@@ -79,8 +79,7 @@ def test_daily_links_match_rule(spark, small_dir, arrival, tmp_path):
     root = str(tmp_path)
 
     def run(source):
-        for q in daily_links.start(link_stream(spark, source, files_per_trigger=1), root):
-            run_available(q)
+        run_available(daily_links.start(link_stream(spark, source, files_per_trigger=1), root))
     _two_sessions(arrival, run)
     got = sorted(daily_links.current_counts(spark, root)
                  .select("edge_timestamp", "accepted_rows", "late_rows").collect())
@@ -91,8 +90,20 @@ def test_daily_links_match_rule(spark, small_dir, arrival, tmp_path):
     assert got == want
     late = daily_links.late_records(spark, root).count()
     assert late == sum(r[2] for r in want)
-    closed = daily_links.current_counts(spark, root).where("closed").count()
-    assert closed > 0
+    closed = {r[0]: r[1:] for r in daily_links.closed_days(spark, root).collect()}
+    assert closed and all(closed[r[0]] == r[1:] for r in want if r[0] in closed)
+
+
+def test_daily_links_count_files_in_any_order(spark, small_dir, tmp_path):
+    links = tables.read_contact_links(spark, small_dir)
+    middle = links.selectExpr("timestamp_micros(cast(avg(unix_micros(loaded_at)) as bigint))").first()[0]
+    root, landing = str(tmp_path / "state"), str(tmp_path / "landing")
+    for newer in (True, False):
+        part = links.where((F.col("loaded_at") >= middle) == F.lit(newer))
+        part.coalesce(1).write.mode("append").parquet(landing)
+        run_available(daily_links.start(link_stream(spark, landing), root))
+    totals = daily_links.current_counts(spark, root).agg(F.sum("accepted_rows"), F.sum("late_rows")).first()
+    assert sum(totals) == links.where("edge_timestamp IS NOT NULL").count()
 
 
 def test_components_match_batch(spark, small_dir, arrival, tmp_path):
