@@ -34,6 +34,8 @@ TRAINED_ON = 200
 # A new archive is begun after so many compressed bytes.
 ARCHIVE_BYTES = 1 << 28
 READ_BYTES = 1 << 20
+# Tasks that an archive list is spread over at most; each then reads several archives.
+MOST_READERS = 10_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -201,7 +203,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
         kinds = {"payload_bytes": pa.int64(), "payload": pa.binary()}
         return pa.RecordBatch.from_arrays([pa.array([m[n] for m in made], kinds.get(n, pa.string())) for n in names], names=names)
 
-    return archives.repartition(F.col("path")).select("path").mapInArrow(read, schema)
+    # One archive is read by one task; the list of archives is short.
+    tasks = max(1, min(archives.count(), MOST_READERS))
+    return archives.select("path").repartition(tasks, "path").mapInArrow(read, schema)
 
 
 def archived_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
