@@ -77,3 +77,16 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
                      (F.sum("_pos") * F.sum("_neg")).cast("double")).alias("auc"),
         F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"))
+
+
+def threshold_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Per distinct score: rows at or above it, how many of them are fraud, precision and recall."""
+    per_score = scored.groupBy(F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("_rows_at"), F.count_if(F.col(label) == 1).alias("_fraud_at"))
+    rows, fraud = (per_score.agg(F.sum(c)).scalar() for c in ("_rows_at", "_fraud_at"))
+    below = exclusive_prefix_sum(per_score, "threshold", "_rows_at", "_rows_below")
+    below = exclusive_prefix_sum(below, "threshold", "_fraud_at", "_fraud_below")
+    counted = below.select("threshold", (rows - F.col("_rows_below")).alias("flagged"),
+                           (fraud - F.col("_fraud_below")).alias("caught"), fraud.alias("_fraud"))
+    return counted.select("threshold", "flagged", "caught", (F.col("caught") / F.col("flagged")).alias("precision"),
+                          F.try_divide("caught", "_fraud").alias("recall"))

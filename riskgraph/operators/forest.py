@@ -38,6 +38,7 @@ class ForestSettings:
     split_seed: int = 42
     balanced: bool = False
     max_memory_mb: int = 1024
+    inputs: tuple[str, ...] = INPUT_COLUMNS
 
 
 def model_rows(merged: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _stable_order(df: DataFrame) -> DataFrame:
 
 
 def pipeline(settings: ForestSettings, weighted: bool = False) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(INPUT_COLUMNS), outputCol="inputs_vector",
+    assembler = VectorAssembler(inputCols=list(settings.inputs), outputCol="inputs_vector",
                                 handleInvalid="error")
     # A larger per-pass memory budget splits more tree nodes per pass over the
     # data, and cached node ids spare re-walking the trees for every row.
@@ -112,7 +113,7 @@ def report(scored: DataFrame, train_rows: F.Column, settings: ForestSettings) ->
         auc.alias("auc"),
         train_rows.cast("long").alias("train_rows"),
         n.cast("long").alias("test_rows"),
-        F.lit(len(INPUT_COLUMNS)).alias("feature_count"),
+        F.lit(len(settings.inputs)).alias("feature_count"),
         F.lit(settings.num_trees).alias("num_trees"),
         F.lit(settings.max_depth).alias("max_depth"),
         "tp", "fp", "tn", "fn")

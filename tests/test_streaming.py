@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from riskgraph.operators import graph as G
 from riskgraph.operators.validation import check_links
 from riskgraph.sources import tables
-from riskgraph.streaming import components, daily_links, degree_counts, link_ingest
+from riskgraph.streaming import components, contact_pairs, daily_links, degree_counts, link_ingest
 from riskgraph.streaming.common import link_stream, run_available
+from tests.conftest import duck_for
+from tests.helpers import rows_of
 
 PARTS = 4
 
@@ -75,6 +77,19 @@ def test_degree_counts_match_batch(spark, small_dir, arrival, tmp_path):
     assert got == want
 
 
+def test_contact_pairs_match_batch(spark, small_dir, arrival, tmp_path):
+    borrowers = tables.read_borrowers(spark, small_dir)
+    root = str(tmp_path)
+
+    def run(source):
+        run_available(contact_pairs.start(link_stream(spark, source, files_per_trigger=1), borrowers,
+                                          f"{root}/out", f"{root}/ck"))
+    _two_sessions(arrival, run)
+    got = contact_pairs.current_pairs(spark, f"{root}/out").collect()
+    want = duck_for(small_dir).sql(contact_pairs.STREAMING_CONTACT_PAIRS_SQL).fetchall()
+    assert rows_of(got) == rows_of(want)
+
+
 def test_daily_links_match_rule(spark, small_dir, arrival, tmp_path):
     root = str(tmp_path)
 
