@@ -75,13 +75,18 @@ def sampled_ingest(spark: SparkSession, data_dir: str, fraction: float = samplin
     The node table keeps ``old_node_id``, the map back to the raw ids.
     """
     raw = tables.read_all(spark, data_dir)
-    strata = sampling.strata(raw.borrowers, raw.split_masks)
-    kept = sampling.stratified_sample(strata, fraction, seed)
+    return ingest_sample(spark, raw.borrowers, raw.contact_links, raw.split_masks, fraction, seed, prefix)
+
+
+def ingest_sample(spark: SparkSession, borrowers: DataFrame, links: DataFrame, masks: DataFrame,
+                  fraction: float, seed: int, prefix: str) -> tuple[str, str]:
+    """The same for given tables."""
+    kept = sampling.stratified_sample(sampling.strata(borrowers, masks), fraction, seed)
     id_map = sampling.renumber(kept)
-    nodes = (id_map.join(raw.borrowers, "node_id")
+    nodes = (id_map.join(borrowers, "node_id")
              .select(F.col("new_id").alias("node_id"), F.col("node_id").alias("old_node_id"),
                      "features", "label"))
-    edges = sampling.remap_links(raw.contact_links.select(*EDGE_TABLE_SCHEMA.fieldNames()), id_map)
+    edges = sampling.remap_links(links.select(*EDGE_TABLE_SCHEMA.fieldNames()), id_map)
     return _write_and_register(spark, nodes, edges, prefix, SAMPLED_NODE_SCHEMA)
 
 
@@ -172,15 +177,19 @@ def fraud_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def sampled_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 % stratified-sample run: graph features on the sampled subgraph, then the forest."""
-    n, e = sampled_ingest(spark, data_dir)
+def _model_of_sample(spark: SparkSession, n: str, e: str, prefix: str) -> DataFrame:
+    """Features, merge and forest on sampled node and edge tables; returns the model report."""
     nodes = spark.table(n)
-    feats = build_graph_features(spark, nodes, spark.table(e), "sampled_graph_features")
-    merged = merge_features(nodes, feats, "sampled_merged_features")
+    feats = build_graph_features(spark, nodes, spark.table(e), f"{prefix}graph_features")
+    merged = merge_features(nodes, feats, f"{prefix}merged_features")
     root = catalog.table_root(spark)
-    return train_model(spark, merged, f"{root}/riskgraph_models/sampled_forest",
-                       f"{root}/riskgraph_reports/sampled_forest")
+    return train_model(spark, merged, f"{root}/riskgraph_models/{prefix}forest",
+                       f"{root}/riskgraph_reports/{prefix}forest")
+
+
+def sampled_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 % stratified-sample run: graph features on the sampled subgraph, then the forest."""
+    return _model_of_sample(spark, *sampled_ingest(spark, data_dir), "sampled_")
 
 
 # ---------------------------------------------------------------- archives
@@ -202,6 +211,21 @@ def ingest_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return spark.read.schema(NODE_TABLE_SCHEMA).parquet(f"{out_dir}/nodes")
 
 
+def archive_fraud_run(spark: SparkSession, archive_path: str, fraction: float = sampling.SAMPLE_FRACTION,
+                      seed: int = sampling.SAMPLE_SEED) -> DataFrame:
+    """From array archive to fraud model: sample, register, build features, merge, train, evaluate.
+
+    Returns one row: the sizes of the archive and of the sample, then the model report.
+    """
+    nodes, edges = archive.read_nodes(spark, archive_path), archive.read_edges(spark, archive_path)
+    prefix = "archive_"
+    n, e = ingest_sample(spark, nodes, edges, archive.read_masks(spark, archive_path), fraction, seed, prefix)
+    report = _model_of_sample(spark, n, e, prefix)
+    return report.select(_count(nodes).alias("archive_nodes"), _count(edges).alias("archive_edges"),
+                         _count(spark.table(n)).alias("sampled_nodes"), _count(spark.table(e)).alias("sampled_edges"),
+                         "*")
+
+
 def ingest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table written by stage 1: every borrower, values narrowed to the table types."""
     n, _ = ingest(spark, data_dir)

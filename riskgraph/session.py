@@ -64,6 +64,12 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system; one without a scheme is on Spark's default file system."""
+    fs, jpath = _fs_path(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_path(spark, path)
     return bool(fs.exists(jpath))

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from riskgraph.plans import stages
 from riskgraph.sources import archive
 
 
@@ -20,9 +21,10 @@ def _arrays(n=700, e=50):
             "train_mask": np.array([1, 2, 2]), "valid_mask": np.array([4]), "test_mask": np.array([], dtype=np.int64)}
 
 
+@pytest.mark.parametrize("order", ["C", "F"])
 @pytest.mark.parametrize("compressed", [False, True])
-def test_nodes_edges_masks_round_trip(spark, tmp_path, compressed):
-    a = _arrays()
+def test_nodes_edges_masks_round_trip(spark, tmp_path, compressed, order):
+    a = {name: np.asarray(values, order=order) for name, values in _arrays().items()}
     path = str(tmp_path / "g.npz")
     (np.savez_compressed if compressed else np.savez)(path, **a)
     nodes = archive.read_nodes(spark, path, rows_per_partition=128)
@@ -65,7 +67,32 @@ def test_folder_of_archives(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not an archive")
     df = archive.read_arrays(spark, str(tmp_path), ["x", "y"], rows_per_partition=100)
     assert df.rdd.getNumPartitions() == 9
-    assert df.count() == 900
+    assert [r.row for r in df.select("row").orderBy("row").collect()] == list(range(900))
     assert df.select("file").distinct().count() == 3
     scan = archive.read_members_table(spark, str(tmp_path))
     assert scan.select("file").distinct().count() == 3
+
+
+def test_members_in_separate_archives(spark, tmp_path):
+    a = _arrays(300, 10)
+    np.savez(str(tmp_path / "nodes.npz"), x=a["x"], y=a["y"])
+    np.savez(str(tmp_path / "train.npz"), train_mask=a["train_mask"])
+    assert archive.read_arrays(spark, str(tmp_path), ["x", "y"]).count() == 300
+    assert archive.read_arrays(spark, f"file:{tmp_path}", ["train_mask"]).count() == 3
+    with pytest.raises(Exception, match="no archive"):
+        archive.read_arrays(spark, str(tmp_path), ["edge_index"]).count()
+
+
+def test_run_from_archive_to_model(spark, tmp_path):
+    a = _arrays(4000, 9000)
+    a["train_mask"] = np.arange(0, 4000, 3)
+    reports = []
+    for order, save in (("C", np.savez), ("F", np.savez_compressed)):
+        path = str(tmp_path / f"{order}.npz")
+        save(path, **{name: np.asarray(values, order=order) for name, values in a.items()})
+        reports.append(stages.archive_fraud_run(spark, path).first())
+    row = reports[0]
+    assert reports[1] == row
+    assert (row.archive_nodes, row.archive_edges) == (4000, 9000)
+    assert row.sampled_nodes == 1334 // 10 + 2666 // 10
+    assert row.tp + row.fp + row.tn + row.fn == row.test_rows
