@@ -355,6 +355,7 @@ def pagerank(spark: SparkSession, graph: Graph, rounds: int = PAGERANK_ROUNDS,
                .select("node_id", (F.lit(reset) + F.lit(damping)
                                    * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
         raw, _ = store.write(raw, "final")
+        store.release(path)
     finally:
         links.release()
     stats = raw.agg(F.struct(F.sum("r").alias("t"), F.count(F.lit(1)).alias("n"))).scalar()
