@@ -2,8 +2,10 @@
 
 Text that people wrote in a language gives a typical number of characters per
 token, a typical spread (entropy) of tokens for its length, and few characters
-that only byte tokens can spell.  Each language's typical ranges are measured
-over all documents; texts far outside them are rejected.
+that only byte tokens can spell.  Typical ranges are measured per language and length;
+the fewer documents share these, the more the ranges of the whole language count,
+and those that the vocabulary allows for the script.  So every text is judged, and
+those far outside their ranges are rejected.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import os
 
 import numpy as np
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgraph.llm.arrow_batches import map_texts
@@ -28,11 +30,30 @@ REACH = 3.0
 # Measures with the least width taken for the middle half, so that many copies of
 # one text don't make the range too narrow for others.
 LEAST_WIDTH = {"chars_per_token": 0.05, "token_entropy": 0.08, "byte_share": 0.02}
-# Ranges are only known where this many documents share language and length class.
-LEAST_DOCS = 30
+# A wider range counts as much as this many documents of a narrower group.
+PRIOR_DOCS = 30
+# Entropy lost to a text's shortness is about this, over the root of its number of tokens.
+SHORTNESS = 14.0
+# Scripts by the first byte of their characters in UTF-8, with the ranges that hold for prose
+# in any language: characters per token, entropy (without the loss), share of byte tokens.
+SCRIPTS = {
+    "latin": ((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA)),
+    "greek or cyrillic": ((0xCD, 0xD3),),
+    "semitic": ((0xD6, 0xDB),),
+    "south asian": ((0xE0, 0xE1),),
+    "east asian": ((0xE3, 0xED),),
+}
+SCRIPT_RANGES = {
+    "latin": ((1.8, 7.0), (6.3, 12.0), (0.0, 0.15)),
+    "greek or cyrillic": ((1.2, 6.0), (6.3, 12.0), (0.0, 0.25)),
+    "semitic": ((1.0, 5.0), (6.3, 12.0), (0.0, 0.25)),
+    "south asian": ((0.4, 4.0), (5.3, 12.0), (0.0, 0.6)),
+    "east asian": ((0.4, 3.0), (6.3, 12.0), (0.0, 0.6)),
+    "other": ((0.3, 7.0), (5.3, 12.0), (0.0, 1.0)),
+}
 
 MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-            "chars_per_token double, byte_share double, token_entropy double, length_class int")
+            "chars_per_token double, byte_share double, token_entropy double, length_class int, script string")
 
 
 class Vocabulary:
@@ -87,10 +108,19 @@ def _repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int(marked.sum())
 
 
+def script_of(coded: bytes) -> str:
+    """The script of ``SCRIPTS`` that most letters of a UTF-8 text have, or ``other``."""
+    times = np.bincount(np.frombuffer(coded, dtype=np.uint8), minlength=256)
+    letters = {name: sum(int(times[a:b + 1].sum()) for a, b in parts) for name, parts in SCRIPTS.items()}
+    most = max(letters, key=letters.get)
+    return most if letters[most] else "other"
+
+
 def measure_text(text: str | None, vocabulary: Vocabulary) -> tuple:
     """The values named in ``MEASURES``; token measures are None without words."""
     text = text or ""
-    words = text.encode().split()
+    coded = text.encode()
+    words = coded.split()
     lines, seen, repeated = text.split("\n"), set(), 0
     for line in lines:
         if line in seen:
@@ -100,14 +130,14 @@ def measure_text(text: str | None, vocabulary: Vocabulary) -> tuple:
     counts = (len(words), len(text) - sum(map(text.count, BLANK)), sum(map(text.count, SYMBOLS)),
               repeated, _repeated_words(words))
     if not words:
-        return *counts, None, None, None, None
+        return *counts, None, None, None, None, None
     tokens = vocabulary.tokens(b" ".join(words).decode())
     times = np.bincount(tokens)
     share = times[times > 0] / len(tokens)
     from_bytes = times[vocabulary.stray[:len(times)]].sum()
     # Half octaves: within one, the entropy hardly depends on the length.
     return (*counts, counts[1] / len(tokens), float(from_bytes / len(tokens)),
-            float(-(share * np.log2(share)).sum()), int(2 * np.log2(len(tokens))))
+            float(-(share * np.log2(share)).sum()), int(2 * np.log2(len(tokens))), script_of(coded))
 
 
 def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
@@ -126,27 +156,55 @@ def base_failed():
     return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
 
 
+def _compared(name: str):
+    """A measure as it is compared: the entropy without what it lost to the text's shortness."""
+    lost = SHORTNESS * F.pow(F.lit(2.0), -F.col("length_class") / 4)
+    return F.col(name) + lost if name == "token_entropy" else F.col(name)
+
+
 def typical_ranges(measured: DataFrame, language: str = "lang") -> DataFrame:
-    """``(language, length_class, <measure>_from, <measure>_to)`` over documents that pass the base rules."""
+    """``(language, length_class, script_share, <measure>_from, <measure>_to)`` over documents that pass the base rules.
+
+    The bounds are sums of those of the language and length and those of the language,
+    each with its share; ``script_share`` is left for the bounds of a text's script.
+    """
+    good = measured.where(~base_failed()).select(
+        F.col(language).alias("__language"), F.col("length_class").alias("__class"),
+        *[_compared(m).alias(m) for m in LEAST_WIDTH])
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(m) for m in LEAST_WIDTH]
-    ranges = (measured.where(~base_failed()).groupBy(F.col(language).alias("__language"), "length_class")
-              .agg(F.count(F.lit(1)).alias("docs"), *quartiles).where(F.col("docs") >= LEAST_DOCS))
+    groups = (good.rollup("__language", "__class")
+              .agg(F.grouping_id().alias("__level"), F.count(F.lit(1)).alias("docs"), *quartiles).where("__level < 2"))
+    own = F.col("docs") / (F.col("docs") + PRIOR_DOCS)
+    bounds = {"__own": own}
     for name, least in LEAST_WIDTH.items():
         low, high = F.get(name, F.lit(0)), F.get(name, F.lit(1))
         reach = REACH * F.greatest(high - low, F.lit(least))
-        ranges = ranges.withColumns({f"{name}_from": low - reach, f"{name}_to": high + reach}).drop(name)
-    return ranges.withColumnRenamed("length_class", "__class").drop("docs")
+        bounds |= {f"{name}_from": low - reach, f"{name}_to": high + reach}
+    # One row per language and length, and one per language.
+    whole = lambda name: F.max(F.when(F.col("__level") == 1, F.col(name))).over(Window.partitionBy("__language"))
+    ranges = groups.withColumns(bounds)
+    ranges = ranges.withColumns({f"__whole_{name}": whole(name) for name in bounds}).where("__level = 0")
+    rest = 1 - F.col("__own")
+    return ranges.select("__language", "__class", (rest * (1 - F.col("__whole___own"))).alias("script_share"), *[
+        (F.col("__own") * F.col(b) + rest * F.col("__whole___own") * F.col(f"__whole_{b}")).alias(b)
+        for b in bounds if b != "__own"])
 
 
 def judge(measured: DataFrame, ranges: DataFrame, language: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept``.
 
-    Documents of a language and length that too few others share are judged by
-    the base rules alone, as are those whose language is null and rare.
+    A document whose language and length are not in ``ranges`` is judged by its script's ranges.
     """
     typical = F.lit(True)
-    for name in LEAST_WIDTH:
-        typical &= F.coalesce(F.col(name).between(F.col(f"{name}_from"), F.col(f"{name}_to")), F.lit(True))
+    for k, name in enumerate(LEAST_WIDTH):
+        # In the order of LEAST_WIDTH: characters per token, entropy, share of byte tokens.
+        bound = lambda side: F.element_at(F.create_map(*[
+            F.lit(x) for script, values in SCRIPT_RANGES.items() for x in (script, values[k][side])]), F.col("script"))
+        share = F.coalesce("script_share", F.lit(1.0))
+        low, high = (F.coalesce(F.col(f"{name}_{end}"), F.lit(0.0)) + share * bound(side)
+                     for side, end in enumerate(("from", "to")))
+        typical &= F.coalesce(_compared(name).between(low, high), F.lit(True))
     same = measured[language].eqNullSafe(ranges["__language"]) & (measured["length_class"] == ranges["__class"])
-    return (measured.join(ranges, same, "left").withColumn("base_failed", base_failed())
+    # One row per language and length class.
+    return (measured.join(F.broadcast(ranges), same, "left").withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & typical).drop(*ranges.columns))

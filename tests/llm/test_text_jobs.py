@@ -141,6 +141,34 @@ def test_quality(docs, none):
     assert quality.judge(empty, quality.typical_ranges(empty)).count() == 0
 
 
+# Made-up prose: random common words.
+def _prose(rnd, count):
+    words = "the committee met on tuesday to discuss a new budget and most members agreed that its plan should change before " \
+            "they send it back for one final vote next month while others asked how much each school would get this year " \
+            "water food house river small large green light heavy story paper market number people family doctor winter summer " \
+            "garden bridge travel letter answer simple common strong early never always under between against through because " \
+            "children music picture window street village mountain history science language question morning evening".split()
+    return " ".join(rnd.choice(words) for _ in range(count))
+
+
+def _kept(spark, rows):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, lang string")
+    measured = quality.measure(table, ranks=vocabulary)
+    found = quality.judge(measured, quality.typical_ranges(measured)).collect()
+    return [r.kept for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_quality_judges_rare_languages_and_lengths(spark):
+    rnd = random.Random(4)
+    junk = "".join(rnd.choice("#*$%&|<>qxzjkv0123456789 ") for _ in range(3000))
+    good = _prose(rnd, 400)
+    assert _kept(spark, [(junk, "xx"), (good, "yy"), (good, None)]) == [False, True, True]
+    many = [(_prose(rnd, 200), "en") for _ in range(60)]
+    assert _kept(spark, [(junk, "xx"), (good, "yy"), (good, None), *many])[:3] == [False, True, True]
+    assert _kept(spark, [(junk * 9, "en"), (good, "en"), *many])[:2] == [False, True]
+
+
 def test_packing(spark, docs, none):
     size = {k: len((t or "").encode()) + 1 for k, t in enumerate(TEXTS)}
     packed = packing.pack(docs, capacity=1000).collect()
