@@ -11,6 +11,7 @@ those far outside their ranges are rejected.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 
 import numpy as np
@@ -27,7 +28,7 @@ SYMBOLS = "#*$%&|<>"
 BLANK = " \t\n\x0b\x0c\r"
 # A value may lie this many times the middle half's width beyond the middle half.
 REACH = 3.0
-# Measures with the least width taken for the middle half, so that many copies of
+# Measures with the least width taken for the middle half, so that many near-copies of
 # one text don't make the range too narrow for others.
 LEAST_WIDTH = {"chars_per_token": 0.05, "token_entropy": 0.08, "byte_share": 0.02}
 # A wider range counts as much as this many documents of a narrower group.
@@ -53,7 +54,7 @@ SCRIPT_RANGES = {
 }
 
 MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-            "chars_per_token double, byte_share double, token_entropy double, length_class int, script string")
+            "chars_per_token double, byte_share double, token_entropy double, length_class int, script string, text_hash binary")
 
 
 class Vocabulary:
@@ -130,14 +131,15 @@ def measure_text(text: str | None, vocabulary: Vocabulary) -> tuple:
     counts = (len(words), len(text) - sum(map(text.count, BLANK)), sum(map(text.count, SYMBOLS)),
               repeated, _repeated_words(words))
     if not words:
-        return *counts, None, None, None, None, None
+        return *counts, None, None, None, None, None, None
     tokens = vocabulary.tokens(b" ".join(words).decode())
     times = np.bincount(tokens)
     share = times[times > 0] / len(tokens)
     from_bytes = times[vocabulary.stray[:len(times)]].sum()
     # Half octaves: within one, the entropy hardly depends on the length.
     return (*counts, counts[1] / len(tokens), float(from_bytes / len(tokens)),
-            float(-(share * np.log2(share)).sum()), int(2 * np.log2(len(tokens))), script_of(coded))
+            float(-(share * np.log2(share)).sum()), int(2 * np.log2(len(tokens))), script_of(coded),
+            hashlib.blake2b(coded, digest_size=16).digest())
 
 
 def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
@@ -163,14 +165,14 @@ def _compared(name: str):
 
 
 def typical_ranges(measured: DataFrame, language: str = "lang") -> DataFrame:
-    """``(language, length_class, script_share, <measure>_from, <measure>_to)`` over documents that pass the base rules.
+    """``(language, length_class, script_share, <measure>_from, <measure>_to)`` over texts that pass the base rules.
 
-    The bounds are sums of those of the language and length and those of the language,
+    Copies of a text count once.  The bounds are sums of those of the language and length and those of the language,
     each with its share; ``script_share`` is left for the bounds of a text's script.
     """
     good = measured.where(~base_failed()).select(
         F.col(language).alias("__language"), F.col("length_class").alias("__class"),
-        *[_compared(m).alias(m) for m in LEAST_WIDTH])
+        "text_hash", *[_compared(m).alias(m) for m in LEAST_WIDTH]).dropDuplicates(["__language", "__class", "text_hash"])
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(m) for m in LEAST_WIDTH]
     groups = (good.rollup("__language", "__class")
               .agg(F.grouping_id().alias("__level"), F.count(F.lit(1)).alias("docs"), *quartiles).where("__level < 2"))

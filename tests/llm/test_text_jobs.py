@@ -169,6 +169,14 @@ def test_quality_judges_rare_languages_and_lengths(spark):
     assert _kept(spark, [(junk * 9, "en"), (good, "en"), *many])[:2] == [False, True]
 
 
+def test_quality_counts_copies_once(spark):
+    rnd = random.Random(6)
+    texts = [(_prose(rnd, 200), "en") for _ in range(40)]
+    # Shorter words than the copied text has, but still prose.
+    other = " ".join(w for w in _prose(rnd, 420).split() if len(w) < 7)
+    assert _kept(spark, [(other, "en"), *texts, *texts[:1] * 400])[:41] == _kept(spark, [(other, "en"), *texts]) == [True] * 41
+
+
 def test_packing(spark, docs, none):
     size = {k: len((t or "").encode()) + 1 for k, t in enumerate(TEXTS)}
     packed = packing.pack(docs, capacity=1000).collect()
