@@ -18,8 +18,8 @@ from riskgraph.llm.arrow_batches import map_texts
 
 WINDOW = 3
 
-# Elements whose content is no text.
-_RAW = "script|style|noscript|template|svg|math|iframe|object|head|textarea|select|canvas|audio|video"
+# Elements whose content is no text.  A page's head has text only in its title, so it need not be closed.
+_RAW = "script|style|noscript|template|svg|math|iframe|object|title|textarea|select|canvas|audio|video"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[/!?a-z][^>]*(?:>|\Z)", re.I | re.S)
@@ -28,6 +28,8 @@ _BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section summary "
     "table tbody td tfoot th thead title tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that end where the next of their kind begins.
+_OPEN_ENDED = frozenset("p li dt dd td th tr option".split())
 _ASIDE = frozenset("nav aside footer form menu dialog button".split())
 # Words in a class, id or role that mark what is not part of the article.
 _ASIDE_NAMES = re.compile(
@@ -35,32 +37,44 @@ _ASIDE_NAMES = re.compile(
     r"nav\w*|breadcrumbs?|comments?|replies|respond|disqus|share|sharing|social|related|recommended|newsletter|"
     r"subscribe|signup|login|popup|modal|overlay|footer|masthead|toolbar|widget|pagination|pager|complementary|"
     r"contentinfo|search)(?:$|[\s_-])", re.I)
+# Elements that are no part of the article, however much text they hold.
+_NEVER = frozenset("nav aside footer menu dialog button".split())
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """``(text, weight, inside)`` per block: its text, the text's length outside links (0 for
-    what is not part of an article), and whether it lies in an article element."""
-    lines: list[tuple[str, int, bool]] = []
-    text: list[str] = []
-    weight = link = article = 0
-    aside: list[str] = []  # the open elements from the first that is no part of the article
+    what is not part of an article), and whether it lies in an article element.
+
+    An element that looks like no part of an article still is one if it holds an article
+    or main element, or most of the text of a page without these.
+    """
+    # Blocks: parts of text with their weight and the innermost suspect around them (or -1), whether the
+    # block lies in an article, and the suspect around its end.
+    blocks: list[tuple[list[tuple[str, int, int]], bool, int]] = []
+    text: list[tuple[str, int, int]] = []
+    link = article = 0
+    marked = False  # whether the page has an article or main element
+    opened: list[tuple[str, int]] = []  # open elements with the innermost suspect around their content
+    outer: list[int] = []  # per suspect the one around it, or -1
+    holds: list[int] = []  # per suspect the length of its text
+    wraps: list[bool] = []  # per suspect whether an article or main element lies in it
+    never: list[bool] = []  # per suspect whether its length doesn't count
+
+    def suspect() -> int:
+        return opened[-1][1] if opened else -1
 
     def end_line():
-        nonlocal weight
-        joined = " ".join(html.unescape("".join(text)).split())
-        if joined or aside:
-            lines.append(("" if aside else joined, 0 if aside else weight, article > 0))
-        text.clear()
-        weight = 0
+        nonlocal text
+        if text or suspect() >= 0:
+            blocks.append((text, article > 0, suspect()))
+        text = []
 
     def add(part: str):
-        nonlocal weight
-        if part and not aside:
-            text.append(part)
-            if not link:
-                weight += len(part) - part.count(" ")
+        if part:
+            text.append((part, 0 if link else len(part) - sum(map(part.count, " \t\r\n")), suspect()))
 
     at = 0
     for tag in _MARKUP.finditer(page):
@@ -75,27 +89,61 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if name in _BLOCKS:
             end_line()
         if closing:
-            if name == "article" and not aside:
+            if name == "article":
                 article = max(0, article - 1)
             if name == "a":
                 link = 0
-            if name in aside:
-                while aside and aside.pop() != name:
-                    pass
+            for k in range(len(opened) - 1, -1, -1):
+                if opened[k][0] == name:
+                    del opened[k:]
+                    break
+                if name not in _BLOCKS and opened[k][0] in _BLOCKS:
+                    break  # an inline end tag closes no block
         elif name not in _EMPTY and not attributes.endswith("/"):
+            if opened and (opened[-1][0] == name in _OPEN_ENDED or opened[-1][0] == "p" and name in _BLOCKS):
+                opened.pop()
             names = " ".join("".join(m.groups("")) for m in _NAMES.finditer(attributes)) if attributes else ""
-            if aside:
-                if name in _BLOCKS and name not in ("p", "li", "dt", "dd", "td", "th", "tr", "option"):
-                    aside.append(name)
-            elif (name in _ASIDE or (name == "header" and not article) or _ASIDE_NAMES.search(names)
-                  or (attributes and _HIDDEN.search(attributes))) and name not in ("html", "body", "article", "main"):
-                aside.append(name)
-            elif name == "article":
+            around = suspect()
+            if name in ("article", "main"):
+                marked, k = True, around
+                while k >= 0 and not wraps[k]:
+                    wraps[k] = True
+                    k = outer[k]
+            if ((name in _ASIDE or (name == "header" and not article) or _ASIDE_NAMES.search(names)
+                 or (attributes and _HIDDEN.search(attributes))) and name not in ("html", "body", "article", "main")):
+                outer.append(around)
+                holds.append(0)
+                wraps.append(False)
+                never.append(name in _NEVER or bool(_REPLIES.search(names)))
+                opened.append((name, len(outer) - 1))
+            elif name in _BLOCKS or (opened and opened[-1][0] == name):
+                opened.append((name, around))
+            if name == "article":
                 article += 1
             elif name == "a":
                 link = 1
     add(page[at:])
     end_line()
+    whole = 0
+    for parts, _, _ in blocks:
+        for _, length, k in parts:
+            whole += length
+            if k >= 0:
+                holds[k] += length
+    for k in range(len(outer) - 1, -1, -1):
+        if outer[k] >= 0:
+            holds[outer[k]] += holds[k]
+    dropped: list[bool] = []  # a suspect comes after the one around it
+    for k, around in enumerate(outer):
+        most = not marked and not never[k] and 2 * holds[k] > whole
+        dropped.append((around >= 0 and dropped[around]) or not (wraps[k] or most))
+    dropped.append(False)  # for -1, no suspect
+    lines = []
+    for parts, inside, k in blocks:
+        kept = [part for part in parts if not dropped[part[2]]]
+        joined = " ".join(html.unescape("".join(part for part, _, _ in kept)).split())
+        if joined or dropped[k]:
+            lines.append((joined, sum(length for _, length, _ in kept) if joined else 0, inside))
     return lines
 
 

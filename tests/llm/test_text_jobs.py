@@ -227,6 +227,17 @@ def test_main_text(spark):
     assert {r.page_id: len(r.main_text) for r in extract_main_text(table).collect()} == {1: 22, 2: 0}
 
 
+def test_main_text_inside_wrappers():
+    story = "<p>" + "a long story " * 9
+    want = ("a long story " * 9).strip()
+    for page in (f"<form id=f><nav>Home</nav><article>{story}</article></form>", f"<div class='content has-sidebar'>{story}</div>x",
+                 f"<div class='elementor-widget a'><div><article>{story}</article></div></div><footer>f</footer>",
+                 f"<html><head><title>t</title><meta charset=a><body>{story}", f"<p class=ad>buy{story}"):
+        assert main_text(page).split("\n")[0] == want
+    comments = f"<div class=comments>{'<p>I say so' * 90}</div>"
+    assert main_text(f"{story} <span class=ad>buy <b>now</b></span> more</p>{comments}") == want + " more"
+
+
 def test_licences(docs, spark):
     texts = ["Licensed under the MIT License.", "cc-by; CC BY\n(c) All rights reserved", "mit der Zeit", None, "",
              "This work is licensed under the GNU General Public License, version 3."]
