@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -40,9 +41,12 @@ _NOT_DIGIT = re.compile("[^0-9]+")
 # What the generators propose, by kind.
 _SPELLED = re.compile(r"[A-Za-z0-9._-]{1,64}(?: at | ?[\[(]at[\])] ?)[A-Za-z0-9-]{1,63}"
                       r"(?:(?: dot | ?[\[(]dot[\])] ?|\.)[A-Za-z]{2,12}){1,3}")
-_LONG_NUMBER = re.compile(r"(?<![0-9A-Za-z.])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,24}(?![0-9A-Za-z])")
+_DIGIT_RUN = re.compile(r"\(?[0-9]++(?:[\x20()./-]{1,2}[0-9]++)*+")
+_DIGITS = re.compile(r"\(?[0-9]+")
+# Digits of the numbers that are proposed.
+_FEWEST, _MOST = 7, 25
 _COLONS = re.compile(r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}(?![0-9A-Za-z:])")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,512}+={0,2}")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 
 # Words before a span that tell what it is; the last list speaks against personal data.
 _HINTS = [re.compile(rf"\b(?:{words})\b", re.I) for words in (
@@ -88,22 +92,48 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _numbers(text: str) -> list[tuple[int, int]]:
+    """Every span of whole digit groups within a run that has as many digits as a long number."""
+    found = []
+    for run in _DIGIT_RUN.finditer(text):
+        if run.end() - run.start() < _FEWEST:
+            continue
+        groups = [m.span() for m in _DIGITS.finditer(text, *run.span())]
+        sizes = [end - start - (text[start] == "(") for start, end in groups]
+        first = 1 if run.start() and (text[run.start() - 1] == "." or text[run.start() - 1].isalnum()) else 0
+        last = len(groups) - (run.end() < len(text) and text[run.end()].isalnum())
+        for k in range(first, last):
+            digits = 0
+            for n in range(k, last):
+                digits += sizes[n]
+                if digits > _MOST:
+                    break
+                if digits >= _FEWEST:
+                    found.append((groups[k][0], groups[n][1]))
+    return found
+
+
 def proposals(text: str) -> list[tuple[str, int, int]]:
     """Spans that may be personal data, of high recall; they may overlap."""
     found = []
     if "dot" in text or " at " in text or "at)" in text or "at]" in text:
         found += [("email", *m.span()) for m in _SPELLED.finditer(text)]
     if re.search("[0-9]", text):
-        for m in _LONG_NUMBER.finditer(text):
-            found += [("phone", *m.span()), ("card", *m.span())]
+        for span in _numbers(text):
+            found += [("phone", *span), ("card", *span)]
         if ":" in text:
             found += [("ip", *m.span()) for m in _COLONS.finditer(text)]
         found += [("secret", *m.span()) for m in _TOKEN.finditer(text) if re.search("[0-9]", m[0])]
     return found
 
 
+def _goes_on(span: str, beside: str) -> int:
+    """Whether digits follow next to a span: 2 behind a separator that the span has too, 1 behind another."""
+    return 0 if not any(map(str.isdigit, beside)) else 2 if beside[0] in span else 1
+
+
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Numbers that describe a span's format and the words before it."""
+    """Numbers that describe a span's format, the words before it and whether digits go on around it."""
     span, before = text[start:end], text[max(0, start - _CONTEXT):start]
     digits = _NOT_DIGIT.sub("", span)
     groups = [len(g) for g in re.findall("[0-9]+", span)]
@@ -113,7 +143,8 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
             len(groups), max(groups, default=0), min(groups, default=0), spread,
             luhn(digits) if digits else 0, int(digits[:1] or -1), span.count("("), span.count("/"),
             span.count(":"), "dot" in span, any(c.isupper() for c in span) and any(c.islower() for c in span),
-            before[-1:] in ('"', "'", "=", ":"), *(bool(h.search(before)) for h in _HINTS)]
+            before[-1:] in ('"', "'", "=", ":"), _goes_on(span, before[:-3:-1]),
+            _goes_on(span, text[end:end + 2]), groups[0] if groups else 0, groups[-1] if groups else 0, *(bool(h.search(before)) for h in _HINTS)]
 
 
 def made_examples(count: int, seed: int) -> list[tuple[str, str, int, int, int]]:
@@ -153,7 +184,25 @@ def made_examples(count: int, seed: int) -> list[tuple[str, str, int, int, int]]
         lead = " ".join([*(word() for _ in range(rnd.randint(2, 5))), *([hint] if hint else [])])
         span = form()
         start = len(lead) + 1 + len(quote)
-        out.append((f"{lead} {quote}{span}{quote} {word()}", kind, start, start + len(span), label))
+        after = word()
+        if label and kind in ("phone", "card") and rnd.random() < 0.6:
+            # Other numbers follow or precede: only the span itself is right.
+            quote, start = "", len(lead) + 1
+            other = rnd.choice([form, lambda: number(rnd.randint(1, 4))])()
+            if rnd.random() < 0.3:
+                span, start, own = f"{other} {span}", start + len(other) + 1, len(span)
+            else:
+                span, own = f"{span} {other}", len(span)
+            text = f"{lead} {span} {after}"
+            if rnd.random() < 0.5:
+                wrong = [(a, b) for a, b in _numbers(text) if (a, b) != (start, start + own)
+                         and a < start + own and b > start]
+                if wrong:
+                    out.append((text, kind, *rnd.choice(wrong), 0))
+                    continue
+            out.append((text, kind, start, start + own, 1))
+            continue
+        out.append((f"{lead} {quote}{span}{quote} {after}", kind, start, start + len(span), label))
     return out
 
 
@@ -185,20 +234,27 @@ class SpanJudge:
         if not spans:
             return []
         scores = self.model.log_odds(np.array([features(text, *s) for s in spans], dtype=float))
-        good = sorted((s[1], s[2], -score, s[0]) for s, score in zip(spans, scores) if score >= self.least[s[0]])
-        # Sweep from left to right: proposals that overlap compete, and found spans win.
-        fixed, chosen, k = sorted((s, e) for _, s, e in taken), [], 0
-        for start, end, score, kind in good:
-            while k < len(fixed) and fixed[k][1] <= start:
-                k += 1
-            if k < len(fixed) and fixed[k][0] < end:
+        good = sorted((-score, s[1] - s[2], s[1], s[2], s[0]) for s, score in zip(spans, scores) if score >= self.least[s[0]])
+        # The best first, of equal ones the longest; what overlaps a span already there goes.
+        places, chosen = _separate((s, e) for _, s, e in taken), []
+        for _, _, start, end, kind in good:
+            k = bisect_left(places, (start, end))
+            if (k < len(places) and places[k][0] < end) or (k and places[k - 1][1] > start):
                 continue
-            if chosen and chosen[-1][1] > start:
-                if score < chosen[-1][2]:
-                    chosen[-1] = (start, end, score, kind)
-            else:
-                chosen.append((start, end, score, kind))
-        return [(kind, start, end) for start, end, _, kind in chosen]
+            places.insert(k, (start, end))
+            chosen.append((kind, start, end))
+        return sorted(chosen, key=lambda s: s[1])
+
+
+def _separate(spans) -> list[tuple[int, int]]:
+    """The spans in order, overlapping ones joined."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start < joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
+        else:
+            joined.append((start, end))
+    return joined
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"

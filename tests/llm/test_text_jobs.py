@@ -131,6 +131,19 @@ def test_personal_data(docs, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_between_other_numbers():
+    judge = personal_data.SpanJudge()
+    found = lambda text: [(kind, text[start:end]) for kind, start, end in judge.select(text, [])]
+    assert found("phone 202-555-0147 202-555-0188") == [("phone", "202-555-0147"), ("phone", "202-555-0188")]
+    assert found("call 202-555-0147 24 hours") == [("phone", "202-555-0147")]
+    rnd = random.Random(8)
+    key = "".join(rnd.choice("ABCDEFabcdefghijkLMNOP0123456789") for _ in range(1500))
+    assert found(f'token = "{key}"') == [("secret", key)]
+    # Every run of whole groups with 7 to 25 digits.
+    assert {"202-555-0147", "202-555-0188", "555-0147", "555-0147 202"} <= {
+        "202-555-0147 202-555-0188"[s:e] for _, s, e in personal_data.proposals("202-555-0147 202-555-0188")}
+
+
 def test_quality(docs, none):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     measured = quality.measure(docs, ranks=vocabulary)
