@@ -18,15 +18,18 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 
 # Licences: label, keyword, and how texts name them once lower-cased and split into words.
 LICENCES = [
-    ("mit", "mit", "(?:mit|expat)"),
+    ("mit", "mit", "mit"),
+    ("mit", "expat", "expat"),
     ("mit-0", "mit no attribution", "mit no attribution"),
     ("apache-1.0", "apache", "apache(?: software)?(?: license)?(?: version)?(?: v)? ?1 0"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)?(?: v)? ?1 1"),
     ("apache-2.0", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    ("0bsd", "bsd", "(?:0bsd|zero clause bsd|bsd zero clause)"),
+    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)"),
+    ("0bsd", "0bsd", "0bsd"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("gpl-1.0", "general public", "gnu general public license(?: version| v)? ?1(?: 0)?"),
@@ -57,6 +60,39 @@ LICENCES = [
     ("cc0-1.0", "cc0", "(?:creative commons )?cc0(?: 1 0)?"),
     ("public-domain", "public domain", "public domain"),
 ]
+_FSF = "general public license as published by the free software foundation(?: either)? version"
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted "
+        "provided that the following conditions are met")
+_MIT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction including without limitation "
+        "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
+        "permit persons to whom the software is furnished to do so")
+_ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+# Standard headers of source files and the licences' own words: label, keyword, priority, pattern.
+WORDINGS = [
+    ("gpl-1.0", "free software foundation", 3, f"gnu {_FSF} 1"),
+    ("gpl-2.0", "free software foundation", 3, f"gnu {_FSF} 2"),
+    ("gpl-3.0", "free software foundation", 3, f"gnu {_FSF} 3"),
+    ("lgpl-2.0", "free software foundation", 3, f"gnu library {_FSF} 2"),
+    ("lgpl-2.1", "free software foundation", 3, f"gnu lesser {_FSF} 2 1"),
+    ("lgpl-3.0", "free software foundation", 3, f"gnu lesser {_FSF} 3"),
+    ("agpl-3.0", "free software foundation", 3, f"gnu affero {_FSF} 3"),
+    # The clauses tell which one it is: on advertising, on names, or neither before the disclaimer.
+    ("bsd-4-clause", "redistribution and use", 3, f"{_BSD} .{{0,1500}}?all advertising materials mentioning"),
+    ("bsd-3-clause", "redistribution and use", 3,
+     f"{_BSD} (?:(?!all advertising materials).){{0,1500}}?(?:neither the names? of|the names? of .{{0,200}}?may not be used to endorse)"),
+    ("bsd-2-clause", "redistribution and use", 3,
+     f"{_BSD} (?:(?!all advertising materials|the names? of).){{0,1500}}?this software is provided"),
+    ("mit", "permission is hereby", 2, f"{_MIT} subject to the following conditions"),
+    ("mit-0", "permission is hereby", 2, f"{_MIT} the software is provided"),
+    ("isc", "permission to use", 3, f"{_ISC} provided that the above copyright notice"),
+    ("0bsd", "permission to use", 3, f"{_ISC} the software is provided"),
+    ("zlib", "permission is granted to anyone", 3, "permission is granted to anyone to use this software for any purpose "
+     "including commercial applications and to alter it and redistribute it freely"),
+    ("bsl-1.0", "permission is hereby", 2, "permission is hereby granted free of charge to any person or organization "
+     "obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("unlicense", "free and unencumbered", 3, "free and unencumbered software released into the public domain"),
+]
 CC_TERMS = {"by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s?",
             "by-nc": "attribution non ?commercial", "by-nc-sa": "attribution non ?commercial share ?alike",
             "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s?"}
@@ -74,7 +110,7 @@ HIGHEST = max(priority for priority, _ in FORMS)
 
 
 def rules() -> list[tuple[str, str, int, str]]:
-    """``(label, keyword, priority, pattern)``: every licence in every form, then general notices."""
+    """``(label, keyword, priority, pattern)``: every licence in every form, its own words, then general notices."""
     named = list(LICENCES)
     for terms, words in CC_TERMS.items():
         for version in CC_VERSIONS:
@@ -86,7 +122,7 @@ def rules() -> list[tuple[str, str, int, str]]:
             for label, keyword, name in named for priority, form in FORMS]
     # A name that is no common word counts by itself.
     made += [(label, keyword, 1, name) for label, keyword, name in named if " " in keyword or keyword in ("apache", "agpl", "lgpl", "cc0")]
-    return made + [
+    return made + WORDINGS + [
         ("copyright", "copyright", 1, "copyright (?:c )?(?:19|20)[0-9]{2}"),
         ("reserved", "rights reserved", 1, "(?:all|some|no) rights reserved"),
         ("permissive", "permission is hereby", 2, "permission is hereby granted free of charge"),

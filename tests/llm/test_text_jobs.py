@@ -263,6 +263,52 @@ def test_licences(docs, spark):
     assert license_scan.scan_licences(docs).count() == len(TEXTS)
 
 
+def _example(rnd, parts):
+    """A random text that a parsed pattern matches."""
+    made = ""
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                made += chr(value)
+            case "ANY":
+                made += "x"
+            case "IN":
+                made += chr(value[0][1] if isinstance(value[0][1], int) else value[0][1][0])
+            case "SUBPATTERN":
+                made += _example(rnd, value[-1])
+            case "BRANCH":
+                made += _example(rnd, rnd.choice(value[1]))
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                least, most, inner = value
+                made += "".join(_example(rnd, inner) for _ in range(rnd.randint(least, min(most, 3))))
+    return made
+
+
+def test_every_licence_rule_passes_its_keyword():
+    rnd = random.Random(9)
+    for label, keyword, _, pattern in license_scan.rules():
+        parsed = re._parser.parse(pattern)
+        for _ in range(40):
+            assert f" {keyword}" in f" {_example(rnd, parsed)} ", (label, keyword, pattern)
+
+
+def test_licence_wordings(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. ")
+    end = "THIS SOFTWARE IS PROVIDED BY THE AUTHORS"
+    published = "as published by the Free Software Foundation, either version"
+    texts = {"SPDX-License-Identifier: 0BSD": "0bsd", "under the FreeBSD license": "bsd-2-clause", "under the Expat license": "mit",
+             f"terms of the GNU General Public License {published} 3 of the License": "gpl-3.0",
+             f"the GNU Lesser General Public License {published} 2.1 of the License": "lgpl-2.1",
+             bsd + end: "bsd-2-clause", f"{bsd}3. Neither the name of the owner nor the names of others may be used. {end}": "bsd-3-clause",
+             f"{bsd}3. All advertising materials mentioning features must say so. 4. Neither the name of X. {end}": "bsd-4-clause",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted, provided that the above copyright notice appears": "isc"}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.text: set(r.labels.split(",")) - {"gpl"} for r in license_scan.scan_licences(table).collect()}
+    assert got == {text: {label} for text, label in texts.items()}
+
+
 def test_text_trees(docs, none, monkeypatch):
     monkeypatch.setattr(text_tree, "ROWS_PER_BUCKET", 4)  # several ranges
     rows = {r.doc_id: r for r in text_tree.compare_with_edits(docs).collect()}
