@@ -3,7 +3,7 @@
 A text is cut into sections (at blank lines), a section into paragraphs (lines) and
 a paragraph into passages of ``PASSAGE`` characters.  Passages are hashed; a
 paragraph's hash covers those of its passages, a section's those of its
-paragraphs, and the root all sections.  Equal roots mean equal texts; where roots
+paragraphs, and the root longer hashes of all sections.  Equal roots mean equal texts; where roots
 differ, the sections, paragraphs and passages with other hashes hold the edits.
 """
 
@@ -34,9 +34,11 @@ def fingerprint(text: Column) -> Column:
         return F.array_join(F.transform(F.split(part, "\n", -1), paragraph), ".")
 
     whole = F.coalesce(text, F.lit(""))
-    sections = F.transform(F.split(whole, "\n(?=\n)", -1), lambda part: section(part))
+    parts = F.split(whole, "\n(?=\n)", -1)
+    sections = F.transform(parts, lambda part: section(part))
     named = F.transform(sections, lambda s: F.concat(_hash(s, 8), F.lit("="), s))
-    root = _hash(F.array_join(F.transform(named, lambda s: F.left(s, F.lit(8))), ""), 16)
+    # The printed hashes are short; the root covers the sections' text at full width.
+    root = _hash(F.array_join(F.transform(parts, lambda part: _hash(part, 16)), ""), 16)
     return F.concat(root, F.lit(":"), F.array_join(named, "/"))
 
 

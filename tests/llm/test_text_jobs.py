@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskgraph.llm import license_scan, near_copies, packing, personal_data, pieces, quality, text_tree, web_archive
@@ -319,3 +320,9 @@ def test_text_trees(docs, none, monkeypatch):
         assert (rows[k].fingerprint == rows[k].edited_fingerprint) == (rows[k].edited == text)
     assert rows[8].near_next == 1.0 and rows[8].fingerprint == rows[9].fingerprint
     assert text_tree.compare_with_edits(none).count() == 0
+
+
+def test_text_tree_roots_differ(spark):
+    # Among so many texts, hashes of 32 bits would collide.
+    roots = spark.range(300_000).select(text_tree.fingerprint(F.concat(F.lit("text "), F.col("id").cast("string"))).alias("f"))
+    assert roots.select(F.left("f", F.lit(16))).distinct().count() == 300_000
