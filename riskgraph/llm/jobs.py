@@ -11,6 +11,7 @@ from riskgraph.llm.line_dedup import drop_shared_lines
 from riskgraph.llm.main_text import extract_main_text
 from riskgraph.llm.near_copies import near_copy_groups
 from riskgraph.llm.packing import pack
+from riskgraph.llm.target_sampling import draw_like
 from riskgraph.session import checkpoint_root
 
 
@@ -84,3 +85,9 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and detected licences of every document."""
     return scan_licences(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the benchmark texts, and the tenth drawn by them."""
+    drawn = draw_like(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
