@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+# Bytes of text that are handled together by functions on many texts at once.
+AT_ONCE = 1 << 22
 # Characters of input text after which the rows made so far are handed on.
 FLUSH_CHARS = 4_000_000
 
@@ -49,3 +53,17 @@ def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[str | Non
                     start, rows, size = i + 1, [], 0
 
     return source.mapInArrow(run, schema)
+
+
+def text_groups(texts: pa.Array, at_once: int = AT_ONCE) -> Iterator[tuple[int, int, list[bytes]]]:
+    """First and last row of ranges of texts with about ``at_once`` bytes, and their texts in UTF-8.
+
+    A null is an empty text; a text longer than ``at_once`` is alone in its range.
+    """
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(total):
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + at_once, side="right")))
+        yield start, end, [v or b"" for v in texts[start:end].cast(pa.binary()).to_pylist()]
+        start = end

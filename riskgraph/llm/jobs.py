@@ -12,6 +12,7 @@ from riskgraph.llm.main_text import extract_main_text
 from riskgraph.llm.near_copies import near_copy_groups
 from riskgraph.llm.packing import pack
 from riskgraph.llm.target_sampling import draw_like
+from riskgraph.llm.word_model import score_texts
 from riskgraph.session import checkpoint_root
 
 
@@ -87,6 +88,13 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight and score of every document by its likeness to the benchmark texts, and the tenth drawn by them."""
     drawn = draw_like(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), keep=["doc_id"])

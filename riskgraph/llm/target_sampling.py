@@ -14,12 +14,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
+from riskgraph.llm.arrow_batches import text_groups
 from riskgraph.llm.span_crc import Crc32
 from riskgraph.session import checkpoint_root
 
@@ -28,8 +28,6 @@ BUCKETS = 10_000
 PERCENT = 10
 MIN_WORDS = 20
 SEED = 2024
-# Bytes of text that are hashed together; a longer text is hashed alone.
-AT_ONCE = 1 << 22
 ADDED = ["n_words", "n_features", "weight", "score", "rank"]
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -37,17 +35,6 @@ _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYT
 _IN_WORD = ((_BYTES >= ord("0")) & (_BYTES <= ord("9"))) | ((_BYTES >= ord("a")) & (_BYTES <= ord("z"))) | (_BYTES >= 128)
 
 
-def _groups(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that are hashed together."""
-    start = total = 0
-    for k, size in enumerate(sizes.tolist()):
-        if total and total + size > AT_ONCE:
-            yield start, k
-            start, total = k, 0
-        total += size
-    yield start, len(sizes)
-
-
 def hashed_features(texts: pa.Array, crc: Crc32, max_run: int = MAX_RUN,
                     buckets: int = BUCKETS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """For ranges of texts: first and last row, each text's words, and each feature's text and bucket.
@@ -56,14 +43,12 @@ def hashed_features(texts: pa.Array, crc: Crc32, max_run: int = MAX_RUN,
     case.  Features are all runs of 1 to ``max_run`` consecutive words of a text,
     joined by a space; the bucket is their CRC-32 modulo ``buckets``.
     """
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    for start, end in _groups(sizes):
-        values = texts[start:end].cast(pa.binary()).to_pylist()
-        data = _LOWER[np.frombuffer(b"\n".join([v or b"" for v in values]) + b"\n", dtype=np.uint8)]
+    for start, end, values in text_groups(texts):
+        data = _LOWER[np.frombuffer(b"\n".join(values) + b"\n", dtype=np.uint8)]
         inside = _IN_WORD[data]
         after = np.zeros_like(inside)
         after[1:] = inside[:-1] & ~inside[1:]
-        text_ends = np.cumsum(sizes[start:end] + 1)
+        text_ends = np.cumsum([len(v) + 1 for v in values])
         words_until = np.cumsum(after)[text_ends - 1]
         words = np.diff(words_until, prepend=0)
         of_text = np.repeat(np.arange(end - start), words)
