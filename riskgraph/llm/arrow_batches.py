@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -17,6 +20,22 @@ AT_ONCE = 1 << 22
 FLUSH_CHARS = 4_000_000
 
 
+def sent_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives ``value``, of bounded size, in any task.
+
+    The value's class goes along, so workers need not have this library.  A worker keeps
+    the value from one task to the next.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get() -> Any:
+        if not hasattr(sent, "opened"):
+            sent.opened = pickle.loads(sent.value)
+        return sent.opened
+
+    return get
+
+
 def map_texts(docs: DataFrame, text: str, make: Callable[[], Callable[[str | None], tuple]],
               added: str, keep: list[str] | None = None) -> DataFrame:
     """Add the columns ``added`` (a DDL schema), computed from the column ``text``.

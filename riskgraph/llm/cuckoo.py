@@ -2,92 +2,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 SLOTS = 4
 FULLEST = 0.9
-MOVES = 200
+MOVES = 500
 FIRST_BUCKETS = 16
 
 
 class CuckooFilter:
-    """A set of 128-bit keys, each kept as 16 bits in one of two buckets.
+    """A set of 128-bit keys, each kept as 16 bits in one of two buckets of one table.
 
     It answers "yes" for every key it holds and for about one other key in ten
-    thousand.  When a table is full, one of twice the size joins it, so an
-    insertion never fails.
+    thousand.  A key's bits can't be placed in a larger table, so a full filter takes
+    no more keys: ``holding`` then makes a larger one from the keys themselves.
     """
 
-    def __init__(self, tables: list[np.ndarray] | None = None):
-        self.tables = tables or [np.zeros((FIRST_BUCKETS, SLOTS), dtype="<u2")]
-        self.held = [int(np.count_nonzero(t)) for t in self.tables]
+    def __init__(self, table: np.ndarray | None = None):
+        self.table = np.zeros((FIRST_BUCKETS, SLOTS), dtype="<u2") if table is None else table
+        self.held = int(np.count_nonzero(self.table))
+
+    @classmethod
+    def holding(cls, keys: Iterable[tuple[int, int]]) -> "CuckooFilter":
+        """A filter with these different keys and room for half as many more."""
+        keys, buckets = list(keys), FIRST_BUCKETS
+        while buckets * SLOTS * FULLEST < 1.5 * len(keys):
+            buckets *= 2
+        while True:
+            table = cls(np.zeros((buckets, SLOTS), dtype="<u2"))
+            if all(table.add(hi, lo) for hi, lo in keys):
+                return table
+            buckets *= 2
 
     @staticmethod
     def _mark(lo):
         """The 16 bits kept of a key, never 0."""
         return (lo & 0xFFFF) + ((lo & 0xFFFF) == 0)
 
-    @staticmethod
-    def _other(bucket, mark, buckets: int):
-        return (bucket ^ (mark * 0x5BD1)) & (buckets - 1)
-
-    def add(self, hi: int, lo: int) -> None:
-        if self.held[-1] >= FULLEST * self.tables[-1].size or not self._place(hi, lo):
-            self.tables.append(np.zeros((2 * len(self.tables[-1]), SLOTS), dtype="<u2"))
-            self.held.append(0)
-            self._place(hi, lo)
-        self.held[-1] += 1
-
-    def _place(self, hi: int, lo: int) -> bool:
-        table, mark = self.tables[-1], int(self._mark(lo))
-        buckets = len(table)
-        bucket = hi & (buckets - 1)
+    def _other(self, bucket, mark):
+        return (bucket ^ (mark * 0x5BD1)) & (len(self.table) - 1)
+
+    def add(self, hi: int, lo: int) -> bool:
+        """Put in a key that is not there yet; False, and nothing changes, if there is no room."""
+        if self.held >= FULLEST * self.table.size:
+            return False
+        table, mark = self.table, int(self._mark(lo))
+        bucket = hi & (len(table) - 1)
         moved = []
         for step in range(MOVES):
-            for at in (bucket, self._other(bucket, mark, buckets)):
+            for at in (bucket, self._other(bucket, mark)):
                 free = np.flatnonzero(table[at] == 0)
                 if len(free):
                     table[at, free[0]] = mark
+                    self.held += 1
                     return True
             slot = step % SLOTS
             moved.append((at, slot))
             mark, table[at, slot] = int(table[at, slot]), mark
             bucket = at
-        for at, slot in reversed(moved):  # leave the table as it was
+        for at, slot in reversed(moved):
             mark, table[at, slot] = int(table[at, slot]), mark
         return False
 
     def remove(self, hi: int, lo: int) -> None:
-        """Take out a key that was added."""
+        """Take out a key that was added.  Another key with the same bits in the same buckets keeps its own."""
         mark = int(self._mark(lo))
-        for k, table in enumerate(self.tables):
-            bucket = hi & (len(table) - 1)
-            for at in (bucket, self._other(bucket, mark, len(table))):
-                slots = np.flatnonzero(table[at] == mark)
-                if len(slots):
-                    table[at, slots[0]] = 0
-                    self.held[k] -= 1
-                    return
+        bucket = hi & (len(self.table) - 1)
+        for at in (bucket, self._other(bucket, mark)):
+            slots = np.flatnonzero(self.table[at] == mark)
+            if len(slots):
+                self.table[at, slots[0]] = 0
+                self.held -= 1
+                return
 
     def holds(self, hi: np.ndarray, lo: np.ndarray) -> np.ndarray:
         """For arrays of signed 64-bit halves, whether each key may be in the set."""
         mark = self._mark(lo)
-        found = np.zeros(len(hi), dtype=bool)
-        for table in self.tables:
-            bucket = hi & (len(table) - 1)
-            for at in (bucket, self._other(bucket, mark, len(table))):
-                found |= (table[at] == mark[:, None]).any(axis=1)
-        return found
+        bucket = hi & (len(self.table) - 1)
+        return np.logical_or(*((self.table[at] == mark[:, None]).any(axis=1) for at in (bucket, self._other(bucket, mark))))
 
     def to_bytes(self) -> bytes:
-        return b"".join(len(t).to_bytes(8, "little") + t.tobytes() for t in self.tables)
+        return self.table.tobytes()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "CuckooFilter":
-        tables, at = [], 0
-        while at < len(data):
-            buckets = int.from_bytes(data[at:at + 8], "little")
-            end = at + 8 + buckets * SLOTS * 2
-            tables.append(np.frombuffer(data[at + 8:end], dtype="<u2").reshape(-1, SLOTS).copy())
-            at = end
-        return cls(tables)
+        return cls(np.frombuffer(data, dtype="<u2").reshape(-1, SLOTS).copy())

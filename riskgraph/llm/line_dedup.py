@@ -23,8 +23,9 @@ from riskgraph.session import checkpoint_root
 
 MIN_DOCS = 10
 MIN_CHARS = 1
-# Filters; a shard's filter takes about 3 bytes per shared line in it.
+# Filters at least, and shared lines per filter at most; a filter takes about 3 bytes for each.
 SHARDS = 256
+SHARD_LINES = 1 << 20
 # A line found everywhere is spread over so many tasks.
 SPREAD = 16
 BLANK = " \t\n\x0b\x0c\r"
@@ -63,21 +64,37 @@ def line_keys(docs: DataFrame, key: str = "doc_id", text: str = "text", min_char
     return docs.select(_row(key, text).alias("row"), F.col(text).alias("text")).mapInArrow(run, _KEYS)
 
 
-def _shard(hi: str = "hi") -> Column:
-    return F.pmod(F.shiftright(hi, 32), F.lit(SHARDS)).cast("int")
+def _shard(shards: int) -> Column:
+    return F.pmod(F.shiftright("hi", 32), F.lit(shards)).cast("int")
+
+
+_FILTERS = "shard int, filter binary"
+
+
+def _made_filters(keys: DataFrame) -> DataFrame:
+    """Filters that hold the keys given with their ``shard``."""
+    def make(held: pd.DataFrame) -> pd.DataFrame:
+        table = CuckooFilter.holding(zip(held["hi"].tolist(), held["lo"].tolist()))
+        return pd.DataFrame({"shard": held["shard"].iloc[:1], "filter": [table.to_bytes()]})
+
+    return keys.select("shard", "hi", "lo").groupBy("shard").applyInPandas(make, _FILTERS)
 
 
 def _changed_filters(changes: DataFrame, filters: DataFrame) -> DataFrame:
-    """Filters after keys that became shared (+1) or no longer are (-1)."""
+    """Filters after keys that became shared (+1) or no longer are (-1); null for a filter that has no room."""
     def update(moved: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-        shard = int((moved if len(moved) else old)["shard"].iloc[0])
-        table = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else CuckooFilter()
-        for hi, lo, step in zip(moved["hi"].tolist(), moved["lo"].tolist(), moved["step"].tolist()):
-            (table.add if step > 0 else table.remove)(hi, lo)
-        return pd.DataFrame({"shard": [shard], "filter": [table.to_bytes()]})
+        if not len(old):
+            table = CuckooFilter.holding(zip(moved["hi"].tolist(), moved["lo"].tolist()))
+            return pd.DataFrame({"shard": moved["shard"].iloc[:1], "filter": [table.to_bytes()]})
+        table, fits = CuckooFilter.from_bytes(old["filter"].iloc[0]), True
+        for hi, lo, step in moved.sort_values("step")[["hi", "lo", "step"]].itertuples(index=False):
+            if step < 0:
+                table.remove(hi, lo)
+            else:
+                fits = fits and table.add(hi, lo)
+        return pd.DataFrame({"shard": old["shard"].iloc[:1], "filter": [table.to_bytes() if fits else None]})
 
-    return (changes.withColumn("shard", _shard()).groupBy("shard").cogroup(filters.groupBy("shard"))
-            .applyInPandas(update, "shard int, filter binary"))
+    return changes.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(update, _FILTERS)
 
 
 @dataclass
@@ -85,12 +102,18 @@ class LineIndex:
     """Lines by the number of documents that hold them.
 
     ``counts`` has ``(hi, lo, n_docs)`` for every line, ``filters`` one cuckoo
-    filter per shard with the lines of at least ``min_docs`` documents.
+    filter per shard with the ``n_shared`` lines of at least ``min_docs`` documents.
     """
 
     counts: DataFrame
     filters: DataFrame
     min_docs: int = MIN_DOCS
+    n_shared: int = 0
+
+    @property
+    def shards(self) -> int:
+        """As many as keep each small, doubled at a time."""
+        return max(SHARDS, 1 << (self.n_shared // SHARD_LINES).bit_length())
 
     @classmethod
     def empty(cls, spark: SparkSession, min_docs: int = MIN_DOCS) -> "LineIndex":
@@ -107,9 +130,21 @@ class LineIndex:
                   .checkpoint())
         shared = (F.col("n_docs") >= self.min_docs).cast("int")
         step_of = shared - (F.col("before") >= self.min_docs).cast("int")
-        changes = counts.select("hi", "lo", step_of.alias("step")).where("step != 0")
-        return LineIndex(counts.where("n_docs > 0").select("hi", "lo", "n_docs"),
-                         _changed_filters(changes, self.filters).checkpoint(), self.min_docs)
+        changes = counts.select("hi", "lo", step_of.alias("step")).where("step != 0").checkpoint()
+        n_shared = self.n_shared + (changes.agg(F.sum("step")).first()[0] or 0)
+        new = LineIndex(counts.where("n_docs > 0").select("hi", "lo", "n_docs"), self.filters, self.min_docs, n_shared)
+        held = new.counts.where(F.col("n_docs") >= self.min_docs).withColumn("shard", _shard(new.shards))
+        if new.shards != self.shards:
+            new.filters = _made_filters(held).checkpoint()
+            return new
+        filters = _changed_filters(changes.withColumn("shard", _shard(new.shards)), self.filters).checkpoint()
+        full = filters.where("filter IS NULL").select("shard")
+        if not full.isEmpty():
+            # One row per shard at most.
+            filters = filters.where("filter IS NOT NULL").unionByName(
+                _made_filters(held.join(F.broadcast(full), "shard"))).checkpoint()
+        new.filters = filters
+        return new
 
     def add(self, keys: DataFrame) -> "LineIndex":
         """The index after adding the documents whose ``line_keys`` are given."""
@@ -140,7 +175,7 @@ class LineIndex:
                 yield batch.select(["row", "hi", "lo", "at"]).filter(pa.array(passed))
 
         spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
-        tests = keys.select(_shard().alias("shard"), F.pmod("row", F.lit(SPREAD)).cast("int").alias("part"), "*")
+        tests = keys.select(_shard(self.shards).alias("shard"), F.pmod("row", F.lit(SPREAD)).cast("int").alias("part"), "*")
         likely = (tests.unionByName(self.filters.select("shard", "filter", spread), allowMissingColumns=True)
                   .repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("filter").isNull())
                   .mapInArrow(probe, _KEYS))
@@ -153,7 +188,14 @@ class LineIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, min_docs: int = MIN_DOCS) -> "LineIndex":
-        return cls(spark.read.parquet(f"{path}/counts"), spark.read.parquet(f"{path}/filters"), min_docs)
+        counts = spark.read.parquet(f"{path}/counts")
+        return cls(counts, spark.read.parquet(f"{path}/filters"), min_docs, counts.where(F.col("n_docs") >= min_docs).count())
+
+
+def after_first(shared: DataFrame) -> DataFrame:
+    """The rows of ``shared`` but for one text per line, which may keep it; a line's first text is the same for all orders."""
+    first = shared.groupBy("hi", "lo").agg(F.min("row").alias("first"))
+    return shared.join(first, ["hi", "lo"]).where("row != first").drop("first")
 
 
 def drop_lines(docs: DataFrame, shared: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgraph.llm.arrow_batches import map_texts
+from riskgraph.llm.arrow_batches import map_texts, sent_to_tasks
 from riskgraph.llm.boosting import BoostedTrees
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -266,11 +266,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     Spans are ``(kind, start, end)`` in characters, end exclusive, ordered by start.
     Null and empty texts have none; whole texts are searched.
     """
-    judge = docs.sparkSession.sparkContext.broadcast(SpanJudge())  # a fixed number of small trees
+    judge = sent_to_tasks(docs.sparkSession, SpanJudge())  # a fixed number of small trees
 
     def find(value: str | None) -> tuple:
         base = base_spans(value or "")
-        every = sorted(base + judge.value.select(value or "", base), key=lambda s: (s[1], KINDS.index(s[0])))
+        every = sorted(base + judge().select(value or "", base), key=lambda s: (s[1], KINDS.index(s[0])))
         return tuple([dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in (base, every))
 
     return map_texts(docs, text, lambda: find, f"base_spans {_SPANS}, spans {_SPANS}", keep)

@@ -21,7 +21,7 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from riskgraph.llm.arrow_batches import map_texts
+from riskgraph.llm.arrow_batches import map_texts, sent_to_tasks
 
 SPACE = "▁"
 # Words remembered per Python worker, twice over; about 200 MB at most.
@@ -271,9 +271,9 @@ def model_bytes(path: str | None = None) -> bytes:
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None):
-    """The encoder as a broadcast variable: its size is that of the vocabulary, and
+    """A function that gives the encoder in a task: its size is that of the vocabulary, and
     each Python worker keeps the words it has met from one task to the next."""
-    return spark.sparkContext.broadcast(PieceEncoder(model_bytes(path)))
+    return sent_to_tasks(spark, PieceEncoder(model_bytes(path)))
 
 
 def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None,
@@ -285,4 +285,4 @@ def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None,
     results, and an empty table an empty one.
     """
     encoder = shared_encoder(docs.sparkSession, model)
-    return map_texts(docs, text, lambda: encoder.value.encode, "ids string, decoded string", keep)
+    return map_texts(docs, text, lambda: encoder().encode, "ids string, decoded string", keep)

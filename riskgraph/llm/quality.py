@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgraph.llm.arrow_batches import map_texts
+from riskgraph.llm.arrow_batches import map_texts, sent_to_tasks
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
@@ -149,8 +149,8 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
     ``ranks`` is the vocabulary's file, by default ``byte_bpe_multi_50k.tiktoken`` in ``TOKENIZER_DIR``.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))  # a fixed vocabulary
-    return map_texts(docs, text, lambda: lambda value: measure_text(value, vocabulary.value), MEASURES, keep)
+    vocabulary = sent_to_tasks(docs.sparkSession, Vocabulary(ranks))  # a fixed vocabulary
+    return map_texts(docs, text, lambda: lambda value: measure_text(value, vocabulary()), MEASURES, keep)
 
 
 def base_failed():

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskgraph.llm import license_scan, near_copies, packing, personal_data, pieces, quality, text_tree, web_archive
+from riskgraph.llm import license_scan, line_dedup, near_copies, packing, personal_data, pieces, quality, text_tree, web_archive
 from riskgraph.llm.cuckoo import CuckooFilter
 from riskgraph.llm.line_dedup import LineIndex, drop_shared_lines, line_keys
 from riskgraph.llm.main_text import extract_main_text, main_text
@@ -72,15 +72,33 @@ def test_shared_lines_go_and_come_back(spark, docs, none):
 
 def test_cuckoo_filter_holds_and_forgets():
     rnd = np.random.default_rng(3)
-    hi, lo = rnd.integers(-2**63, 2**63, (2, 6000))
-    table = CuckooFilter()
-    for a, b in zip(hi[:3000].tolist(), lo[:3000].tolist()):
-        table.add(a, b)
-    table = CuckooFilter.from_bytes(table.to_bytes())
-    assert table.holds(hi[:3000], lo[:3000]).all() and table.holds(hi[3000:], lo[3000:]).mean() < 0.01
-    for a, b in zip(hi[:1500].tolist(), lo[:1500].tolist()):
-        table.remove(a, b)
-    assert table.holds(hi[1500:3000], lo[1500:3000]).all() and table.holds(hi[:1500], lo[:1500]).mean() < 0.01
+    hi, lo = rnd.integers(-2**63, 2**63, (2, 180_000))
+    keys = list(zip(hi[:60_000].tolist(), lo[:60_000].tolist()))
+    table = CuckooFilter.from_bytes(CuckooFilter.holding(keys).to_bytes())
+    assert table.holds(hi[:60_000], lo[:60_000]).all() and table.holds(hi[60_000:], lo[60_000:]).mean() < 0.01
+    for key in keys[:30_000]:
+        table.remove(*key)
+    assert table.holds(hi[30_000:60_000], lo[30_000:60_000]).all() and table.holds(hi[:30_000], lo[:30_000]).mean() < 0.01
+    added = 0
+    while table.add(int(hi[60_000 + added]), int(lo[60_000 + added])):
+        added += 1
+    # A full filter stays as it was.
+    assert added > 1000 and table.held == 30_000 + added and table.holds(hi[30_000:60_000 + added], lo[30_000:60_000 + added]).all()
+
+
+def test_line_index_grows_and_shrinks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARDS", 2)
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 1000)
+    parts = [spark.createDataFrame([(k, "\n".join(f"line {n}" for n in range(k % 2, most, 1 + k % 2))) for k in range(4)],
+                                   "doc_id long, text string") for most in (60, 900, 5000)]
+    index = LineIndex.empty(spark, 2)
+    for docs in parts:
+        index = index.add(line_keys(docs))
+        assert index.shared(line_keys(docs)).count() == line_keys(docs).count()
+    assert index.shards > 2
+    for docs in parts[:0:-1]:
+        index = index.remove(line_keys(docs))
+    assert index.n_shared == 60 and index.shared(line_keys(parts[2])).select("hi", "lo").distinct().count() == 60
 
 
 def test_close_pairs_lose_none(spark, monkeypatch):
