@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.llm import quality
-from riskgraph.llm.line_dedup import drop_shared_lines
+from riskgraph.llm.line_dedup import LineIndex, after_first, drop_lines, line_keys
 from riskgraph.llm.near_copies import near_copy_groups
 from riskgraph.llm.packing import pack
 from riskgraph.llm.personal_data import find_personal_data, redacted
-from riskgraph.session import scratch_dir
+from riskgraph.session import Materializer, checkpoint_root, remove_own_dir, scratch_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -27,19 +27,32 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the repetition and tokenizer rules."""
-    measured = quality.measure(docs.select(COLUMNS))
+    # Measuring is the costly part, and the ranges need all measures first.
+    measured, _ = Materializer(spark, "quality").write(quality.measure(docs.select(COLUMNS)))
     return quality.judge(measured, quality.typical_ranges(measured)).where("kept").select(COLUMNS)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    return _with_text(drop_shared_lines(docs.select(COLUMNS)), F.col("kept"))
+    """Documents without the lines that ten or more different texts share; one of these texts keeps the line.
+
+    Copies of a text count as one and stay alike, so no text is lost for being copied.
+    Documents of which nothing is left go; those that had no text before stay.
+    """
+    checkpoint_root(spark)
+    keys = line_keys(docs.select("text").distinct(), key="text").checkpoint()
+    repeated = after_first(LineIndex.empty(spark).add(keys).shared(keys))
+    left = drop_lines(docs.select(COLUMNS), repeated, key="text").where("n_dropped = 0 OR trim(kept) != ''")
+    return _with_text(left, F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("text")))
 
 
 def one_per_near_copy_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
-    first = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """One document of each group of near-copies.
+
+    Rows are told apart by id and text, so none is lost where ids are missing or repeated.
+    """
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    first = near_copy_groups(rows, key="row").where("row = component_id").select("row").distinct()
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row", "doc_id"]).select(COLUMNS)
 
 
 def personal_data_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +77,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the packed sequences.
 
-    Intermediate results stay in a new folder under the session's checkpoint folder.
+    Each stage's result lies in a new folder under the session's checkpoint folder until
+    the next one is written.  Missing and repeated ids, null texts and repeated rows lose no
+    text; extra columns are left out, and an empty table gives no sequences.
     """
     folder = scratch_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -72,4 +87,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_own_dir(spark, f"{folder}/{number - 1}")
     return docs

@@ -53,8 +53,17 @@ def output_root(spark: SparkSession, data_dir: str, kind: str) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    """A new folder under the checkpoint root for one run; it goes when the application ends."""
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    keep_until_end(spark, path)
+    return path
+
+
+def keep_until_end(spark: SparkSession, path: str) -> None:
+    """Make a folder that this run owns, to be deleted when the application ends."""
+    fs, jpath = _fs_path(spark, path)
+    fs.mkdirs(jpath)
+    fs.deleteOnExit(jpath)
 
 
 def _fs_path(spark: SparkSession, path: str):
