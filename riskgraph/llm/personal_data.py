@@ -14,6 +14,8 @@ import random
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,12 +41,15 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
 # What the generators propose, by kind.
-_SPELLED = re.compile(r"[A-Za-z0-9._-]{1,64}(?: at | ?[\[(]at[\])] ?)[A-Za-z0-9-]{1,63}"
+_SPELLED = re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++(?: at | ?[\[(]at[\])] ?)[A-Za-z0-9-]{1,63}"
                       r"(?:(?: dot | ?[\[(]dot[\])] ?|\.)[A-Za-z]{2,12}){1,3}")
 _DIGIT_RUN = re.compile(r"\(?[0-9]++(?:[\x20()./-]{1,2}[0-9]++)*+")
 _DIGITS = re.compile(r"\(?[0-9]+")
-# Digits of the numbers that are proposed.
-_FEWEST, _MOST = 7, 25
+# Digits of the numbers that are proposed, by kind.
+_LENGTHS = {"phone": (7, 15), "card": (12, 19)}
+_FEWEST, _MOST = 7, 19
+# Spans that are judged at a time, so that tables of numbers need no more memory than other texts.
+_AT_ONCE = 10_000
 _COLONS = re.compile(r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}(?![0-9A-Za-z:])")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 
@@ -92,9 +97,12 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _numbers(text: str) -> list[tuple[int, int]]:
-    """Every span of whole digit groups within a run that has as many digits as a long number."""
-    found = []
+def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
+    """Every span of whole digit groups within a run that is grouped as phone or card numbers are.
+
+    Phone numbers have up to five groups of two digits or more after the first, as in
+    ``1 202 555 0147``; in card numbers, only the last may have fewer than four.
+    """
     for run in _DIGIT_RUN.finditer(text):
         if run.end() - run.start() < _FEWEST:
             continue
@@ -103,28 +111,27 @@ def _numbers(text: str) -> list[tuple[int, int]]:
         first = 1 if run.start() and (text[run.start() - 1] == "." or text[run.start() - 1].isalnum()) else 0
         last = len(groups) - (run.end() < len(text) and text[run.end()].isalnum())
         for k in range(first, last):
-            digits = 0
+            digits, card = 0, True
             for n in range(k, last):
+                card = card and (n == k or sizes[n - 1] >= 4)
+                phone = n - k <= 5 and (n == k or sizes[n] > 1)
                 digits += sizes[n]
-                if digits > _MOST:
+                if digits > _MOST or not (card or phone):
                     break
-                if digits >= _FEWEST:
-                    found.append((groups[k][0], groups[n][1]))
-    return found
+                for kind, fits in (("phone", phone), ("card", card)):
+                    if fits and _LENGTHS[kind][0] <= digits <= _LENGTHS[kind][1]:
+                        yield kind, groups[k][0], groups[n][1]
 
 
-def proposals(text: str) -> list[tuple[str, int, int]]:
+def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that may be personal data, of high recall; they may overlap."""
-    found = []
     if "dot" in text or " at " in text or "at)" in text or "at]" in text:
-        found += [("email", *m.span()) for m in _SPELLED.finditer(text)]
+        yield from (("email", *m.span()) for m in _SPELLED.finditer(text))
     if re.search("[0-9]", text):
-        for span in _numbers(text):
-            found += [("phone", *span), ("card", *span)]
+        yield from _numbers(text)
         if ":" in text:
-            found += [("ip", *m.span()) for m in _COLONS.finditer(text)]
-        found += [("secret", *m.span()) for m in _TOKEN.finditer(text) if re.search("[0-9]", m[0])]
-    return found
+            yield from (("ip", *m.span()) for m in _COLONS.finditer(text))
+        yield from (("secret", *m.span()) for m in _TOKEN.finditer(text) if re.search("[0-9]", m[0]))
 
 
 def _goes_on(span: str, beside: str) -> int:
@@ -132,7 +139,13 @@ def _goes_on(span: str, beside: str) -> int:
     return 0 if not any(map(str.isdigit, beside)) else 2 if beside[0] in span else 1
 
 
-def features(text: str, kind: str, start: int, end: int) -> list[float]:
+def _hints(text: str, start: int) -> list[bool]:
+    """Which lists have a word before a span."""
+    before = text[max(0, start - _CONTEXT):start]
+    return [bool(h.search(before)) for h in _HINTS]
+
+
+def features(text: str, kind: str, start: int, end: int, hints: list[bool] | None = None) -> list[float]:
     """Numbers that describe a span's format, the words before it and whether digits go on around it."""
     span, before = text[start:end], text[max(0, start - _CONTEXT):start]
     digits = _NOT_DIGIT.sub("", span)
@@ -144,7 +157,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
             luhn(digits) if digits else 0, int(digits[:1] or -1), span.count("("), span.count("/"),
             span.count(":"), "dot" in span, any(c.isupper() for c in span) and any(c.islower() for c in span),
             before[-1:] in ('"', "'", "=", ":"), _goes_on(span, before[:-3:-1]),
-            _goes_on(span, text[end:end + 2]), groups[0] if groups else 0, groups[-1] if groups else 0, *(bool(h.search(before)) for h in _HINTS)]
+            _goes_on(span, text[end:end + 2]), groups[0] if groups else 0, groups[-1] if groups else 0, *(hints or _hints(text, start))]
 
 
 def made_examples(count: int, seed: int) -> list[tuple[str, str, int, int, int]]:
@@ -195,7 +208,7 @@ def made_examples(count: int, seed: int) -> list[tuple[str, str, int, int, int]]
                 span, own = f"{span} {other}", len(span)
             text = f"{lead} {span} {after}"
             if rnd.random() < 0.5:
-                wrong = [(a, b) for a, b in _numbers(text) if (a, b) != (start, start + own)
+                wrong = [(a, b) for _, a, b in _numbers(text) if (a, b) != (start, start + own)
                          and a < start + own and b > start]
                 if wrong:
                     out.append((text, kind, *rnd.choice(wrong), 0))
@@ -230,11 +243,12 @@ class SpanJudge:
 
     def select(self, text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Proposed spans that reach their kind's score; of overlapping ones the best stays."""
-        spans = proposals(text)
-        if not spans:
-            return []
-        scores = self.model.log_odds(np.array([features(text, *s) for s in spans], dtype=float))
-        good = sorted((-score, s[1] - s[2], s[1], s[2], s[0]) for s, score in zip(spans, scores) if score >= self.least[s[0]])
+        proposed, good = proposals(text), []
+        while spans := list(islice(proposed, _AT_ONCE)):
+            hints = {start: _hints(text, start) for _, start, _ in spans}
+            scores = self.model.log_odds(np.array([features(text, *s, hints[s[1]]) for s in spans], dtype=float))
+            good += [(-score, s[1] - s[2], s[1], s[2], s[0]) for s, score in zip(spans, scores) if score >= self.least[s[0]]]
+        good.sort()
         # The best first, of equal ones the longest; what overlaps a span already there goes.
         places, chosen = _separate((s, e) for _, s, e in taken), []
         for _, _, start, end, kind in good:

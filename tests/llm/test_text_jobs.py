@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -158,11 +159,19 @@ def test_personal_data_between_other_numbers():
     rnd = random.Random(8)
     key = "".join(rnd.choice("ABCDEFabcdefghijkLMNOP0123456789") for _ in range(1500))
     assert found(f'token = "{key}"') == [("secret", key)]
-    # Every run of whole groups with 7 to 25 digits.
+    # Every run of whole groups with 7 to 19 digits.
     assert {"202-555-0147", "202-555-0188", "555-0147", "555-0147 202"} <= {
         "202-555-0147 202-555-0188"[s:e] for _, s, e in personal_data.proposals("202-555-0147 202-555-0188")}
 
 
+def test_tables_of_numbers_are_quick():
+    rnd = random.Random(4)
+    judge, table = personal_data.SpanJudge(), " ".join(rnd.choice("0123456789") for _ in range(500_000))
+    start = time.process_time()
+    assert judge.select(table, []) == []
+    assert time.process_time() - start < 10
+
+
 def test_quality(docs, none):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     measured = quality.measure(docs, ranks=vocabulary)
