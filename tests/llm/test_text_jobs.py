@@ -279,6 +279,26 @@ def test_main_text_inside_wrappers():
     assert main_text(f"{story} <span class=ad>buy <b>now</b></span> more</p>{comments}") == want + " more"
 
 
+_STORY = ["A long made-up story about rivers and stones, told slowly. " * n for n in (3, 5, 4)]
+_PARTS = "".join(f"<p>{part}</p>" for part in _STORY)
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"<article><h1><a href=x>Title</a></h1>{_PARTS}</article>", ["Title", *_STORY]),
+    (f"<article>{_PARTS}<ul>{'<li><a href=y>part</a>' * 4}</ul>{_PARTS}</article>", [*_STORY, *["part"] * 4, *_STORY]),
+    (f"<div>{_PARTS}<ul>{'<li><a href=y>part</a>' * 4}</ul>{_PARTS}</div>", [*_STORY, *["part"] * 4, *_STORY]),
+    (f"<article>{_PARTS}<p><a href=z>Read on</a></p></article>", [*_STORY, "Read on"]),
+    (f"<div>{_PARTS}<p><a href=z>Read on</a></p></div>", [*_STORY, "Read on"]),
+    (f"<a name=top><article>{_PARTS}</article>", _STORY),
+    (f"<main>{_PARTS}</main><article><p>A short card</article>", _STORY),
+    (f"<div class=a>News</div><div class=b><h1>Title</h1></div><div class=c>{_PARTS}<p>End.</div><div class=bottom>Copyright 2020 all rights</div>",
+     ["Title", *_STORY, "End."]),
+    (f"<div class=links>{'<a href=q>some other page</a> ' * 9}</div><div>{_PARTS}</div>", _STORY),
+])
+def test_whole_articles(page, want):
+    assert main_text(page) == "\n".join(part.strip() for part in want)
+
+
 def test_licences(docs, spark):
     texts = ["Licensed under the MIT License.", "cc-by; CC BY\n(c) All rights reserved", "mit der Zeit", None, "",
              "This work is licensed under the GNU General Public License, version 3."]
