@@ -66,6 +66,12 @@ def keep_until_end(spark: SparkSession, path: str) -> None:
     fs.deleteOnExit(jpath)
 
 
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made (never a caller's path) when the application ends."""
+    fs, jpath = _fs_path(spark, path)
+    fs.deleteOnExit(jpath)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import subprocess
 import sys
+import time
 from pathlib import Path
 
+import pytest
+
 from riskgraph.functions.features import missing_profile
 from riskgraph.operators.profiles import split_class_balance
 from riskgraph.sources import catalog
@@ -49,3 +52,31 @@ def test_reports_list_empty_groups(spark):
     masks = spark.createDataFrame([(1, "train")], "node_id long, mask string")
     balance = {r.mask: r.normal for r in split_class_balance(masks, rows).collect()}
     assert balance == {"train": 1, "valid": 0, "test": 0}
+
+
+@pytest.mark.parametrize("write", [
+    lambda df: df.sparkSession.table(catalog.write_external(df, "versions_external", df.schema)),
+    lambda df: catalog.save_managed(df, "versions_managed")])
+def test_a_frame_keeps_its_rows_when_its_table_is_replaced(spark, write):
+    frames = [write(spark.range(n)) for n in (3, 5, 0)]
+    assert [f.count() for f in frames] == [3, 5, 0]
+    name = "versions_external" if "external" in frames[0].inputFiles()[0] else "versions_managed"
+    assert spark.table(f"riskgraph.{name}").count() == 0
+    kind = spark.catalog.getTable(f"riskgraph.{name}").tableType
+    assert kind == ("EXTERNAL" if name == "versions_external" else "MANAGED")
+
+
+def test_a_managed_table_may_change_its_columns(spark):
+    before = catalog.save_managed(spark.range(3), "new_columns")
+    after = catalog.save_managed(spark.range(4).selectExpr("id AS a", "'x' AS b"), "new_columns")
+    assert before.count() == 3 and after.columns == ["a", "b"] and spark.table("riskgraph.new_columns").count() == 4
+
+
+def test_nothing_is_left_when_an_application_ends(small_dir, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    subprocess.run([sys.executable, "-c", RUN, str(warehouse), small_dir], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    left = lambda: [f for f in warehouse.rglob("*") if f.is_file()]
+    for _ in range(60):  # the Java process cleans up after the Python one has ended
+        if left():
+            time.sleep(0.5)
+    assert not left()
