@@ -57,7 +57,7 @@ def ingest(spark: SparkSession, data_dir: str, prefix: str = "") -> tuple[str, s
 def _write_and_register(spark: SparkSession, nodes: DataFrame, edges: DataFrame, prefix: str,
                         node_schema: T.StructType) -> tuple[str, str]:
     """Replace the node and edge folders and declare them as external tables."""
-    return (catalog.write_external(nodes, f"{prefix}nodes", node_schema),
+    return (catalog.write_external(nodes, f"{prefix}nodes", node_schema, key="node_id"),
             catalog.write_external(edges, f"{prefix}edges", EDGE_TABLE_SCHEMA))
 
 
@@ -102,7 +102,7 @@ def build_graph_features(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                          table: str = "graph_features") -> DataFrame:
     """Per node component, PageRank and degrees, saved as a managed table."""
     graph = G.Graph.from_tables(nodes, edges).persist()
-    return catalog.save_managed(G.graph_features(spark, graph), table)
+    return catalog.save_managed(G.graph_features(spark, graph), table, key="node_id")
 
 
 def graph_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,22 @@ def test_nothing_is_left_when_an_application_ends(small_dir, tmp_path):
         if left():
             time.sleep(0.5)
     assert not left()
+
+
+def test_tables_with_a_key_are_joined_as_they_lie(spark):
+    rows = spark.range(500).selectExpr("id * 7 AS node_id", "id AS n")
+    write = lambda df: (spark.table(catalog.write_external(df, "keyed_nodes", df.schema, key="node_id")),
+                        catalog.save_managed(df.withColumnRenamed("n", "m"), "keyed_features", key="node_id"))
+    write(rows.limit(3))
+    nodes, features = write(rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = nodes.where("n >= 0").join(features, "node_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.where("n = m").count() == 500
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Without a key, the table is laid out anew; a frame read before still has its rows.
+    catalog.write_external(rows.limit(2), "keyed_nodes", rows.schema)
+    assert spark.table("riskgraph.keyed_nodes").count() == 2 and nodes.count() == 500
