@@ -111,6 +111,40 @@ def graph_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_graph_features(spark, spark.table(n), spark.table(e))
 
 
+REFRESH_SINCE = "2027-03-02 00:00:00+00:00"
+
+
+def graph_feature_refresh(spark: SparkSession, data_dir: str, since: str = REFRESH_SINCE) -> DataFrame:
+    """Bring saved graph features up to date with the links loaded from ``since`` on; list who changed place.
+
+    The features of all earlier links are saved as a table, and the refreshed ones as its
+    new version.  New links only merge components and add to degrees, so both follow from the
+    saved table; ranks are passed on anew.  Returns borrowers whose component or degrees changed.
+    """
+    borrowers = tables.read_borrowers(spark, data_dir)
+    links, late = tables.read_contact_links(spark, data_dir), F.col("loaded_at") >= F.lit(since).cast("timestamp")
+    known = G.Graph.from_tables(borrowers, links.where(~F.coalesce(late, F.lit(False)))).persist()
+    new = G.Graph.from_tables(borrowers, links.where(late)).persist()
+    save = lambda features: catalog.save_managed(features, "current_graph_features", key="node_id")
+    old = save(G.graph_features(spark, known))
+
+    pairs = known.pairs.unionByName(new.pairs).groupBy("src", "dst").agg(F.sum("n").alias("n"))
+    ranks = G.pagerank(spark, G.Graph(known.nodes, pairs))
+    added = G.degree_table(new.pairs).withColumnsRenamed({"in_degree": "more_in", "out_degree": "more_out"})
+    sum_of = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    counted = old.select("node_id", "in_degree", "out_degree").join(added, "node_id", "left").select(
+        "node_id", sum_of("in_degree", "more_in").alias("in_degree"), sum_of("out_degree", "more_out").alias("out_degree"))
+    refreshed = save(G.merge_into_components(spark, old, new.pairs).join(ranks, "node_id").join(counted, "node_id").select(
+        "node_id", "component", "pagerank", "in_degree", "out_degree", (F.col("in_degree") + F.col("out_degree")).alias("degree")))
+    known.pairs.unpersist()
+    new.pairs.unpersist()
+
+    measures = ("component", "pagerank", "in_degree", "out_degree")
+    before = old.select("node_id", *[F.col(m).alias(f"old_{m}") for m in measures])
+    return (refreshed.join(before, "node_id").where("component != old_component OR in_degree != old_in_degree OR out_degree != old_out_degree")
+            .select("node_id", *[c for m in measures for c in (f"old_{m}", m)]))
+
+
 def merge_features(nodes: DataFrame, feats: DataFrame, table: str = "merged_features") -> DataFrame:
     """Labelled nodes joined to their graph features, saved as a managed table."""
     merged = sampling.labelled(nodes.select("node_id", "features", "label")).join(feats, "node_id")

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from riskgraph.operators import graph as G
 from riskgraph.operators import sampling
 from riskgraph.plans import fraud_jobs, stages
 from riskgraph.sources import tables
@@ -55,3 +56,21 @@ def test_full_run_report_laws(spark, small_dir):
     assert written["top_components"] == 20
     assert written["pagerank_histogram"] == 51 and written["degree_histograms"] == 153
     assert written["pagerank_density"] in (0, 200)
+
+
+def test_refreshed_features_equal_a_full_rebuild(spark, small_dir):
+    changed = stages.graph_feature_refresh(spark, small_dir)
+    borrowers, links = tables.read_borrowers(spark, small_dir), tables.read_contact_links(spark, small_dir)
+    late = F.col("loaded_at") >= F.lit(stages.REFRESH_SINCE).cast("timestamp")
+    rows = lambda features: {r.node_id: r for r in features.collect()}
+    rebuilt = rows(G.graph_features(spark, G.Graph.from_tables(borrowers, links)))
+    before = rows(G.graph_features(spark, G.Graph.from_tables(borrowers, links.where(~late))))
+    refreshed = rows(spark.table("riskgraph.current_graph_features"))
+    exact = lambda r: (r.component, r.in_degree, r.out_degree)
+    assert refreshed.keys() == rebuilt.keys()
+    for node, r in refreshed.items():
+        assert exact(r) == exact(rebuilt[node]) and math.isclose(r.pagerank, rebuilt[node].pagerank, rel_tol=1e-9)
+    got = rows(changed)
+    assert got.keys() == {n for n in rebuilt if exact(rebuilt[n]) != exact(before[n])} != set()
+    assert all((r.old_component, r.old_in_degree, r.old_out_degree) == exact(before[n]) for n, r in got.items())
+    assert sum(r.in_degree - r.old_in_degree for r in got.values()) == G.topology(borrowers, links.where(late)).count()
