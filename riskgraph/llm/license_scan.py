@@ -58,8 +58,10 @@ LICENCES = [
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("cc0-1.0", "cc0", "(?:creative commons )?cc0(?: 1 0)?"),
-    ("public-domain", "public domain", "public domain"),
+    ("public-domain", "public domain", "(?<!not in the |never in the |no longer in the |not be in the )public domain"),
 ]
+# Names that are also other things: they count only in a tag or before the word "license".
+AMBIGUOUS = {"mit", "isc", "expat", "zlib(?: libpng)?"}
 _FSF = "general public license as published by the free software foundation(?: either)? version"
 _BSD = ("redistribution and use in source and binary forms with or without modification are permitted "
         "provided that the following conditions are met")
@@ -106,6 +108,7 @@ FORMS = [
     (2, "(?:subject to|see|under|governed by) (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?"),
     (1, "{} licen[cs]e"),
 ]
+ADDED = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
 HIGHEST = max(priority for priority, _ in FORMS)
 
 
@@ -118,7 +121,8 @@ def rules() -> list[tuple[str, str, int, str]]:
             named.append((f"cc-{terms}-{version}", "cc by", f"cc {terms.replace('-', ' ')} {number}"))
             named.append((f"cc-{terms}-{version}", "creative commons",
                           f"creative commons {words}(?: licen[cs]e)?(?: version)? {number}(?: international| generic| unported)?"))
-    made = [(label, keyword, priority, form.format(f"(?:{name})"))
+    sure = lambda form, name: form.removesuffix("(?: licen[cs]e)?") + " licen[cs]e" if name in AMBIGUOUS and form.endswith(")?") else form
+    made = [(label, keyword, priority, sure(form, name).format(f"(?:{name})"))
             for label, keyword, name in named for priority, form in FORMS]
     # A name that is no common word counts by itself.
     made += [(label, keyword, 1, name) for label, keyword, name in named if " " in keyword or keyword in ("apache", "agpl", "lgpl", "cc0")]
@@ -179,7 +183,8 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     the phrases in ``BASE_PHRASES`` and the first and last word where one starts (null
     without any); ``base_labels`` and ``labels``, distinct, sorted and joined by
     commas; ``score``, the priority of the strongest detection as a share of the
-    highest.  Null and empty texts have no words and no labels.
+    highest.  Null and empty texts have no words and no labels; repeated rows stay, and
+    columns named like an added one give way to it.
     """
     marked = docs.withColumn("__words", normal_words(text))
     words = F.col("__words")
@@ -197,7 +202,7 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     marked = marked.withColumns({"__has": has, "__base": base}).withColumn("__found", found)
     labels = F.array_sort(F.array_union("__base", F.coalesce(F.col("__found.label"), F.array().cast("array<string>"))))
     return marked.select(
-        *[docs[c] for c in docs.columns], F.when(words != "  ", _spaces(words) - 1).otherwise(0).alias("n_words"),
+        *[docs[c] for c in docs.columns if c not in ADDED], F.when(words != "  ", _spaces(words) - 1).otherwise(0).alias("n_words"),
         F.when(F.col("__has"), F.regexp_count(words, F.lit(phrase))).otherwise(0).cast("long").alias("n_base"),
         F.when(F.col("__has"), _spaces(F.regexp_extract(words, f"(?s)^(.*?){phrase}", 1))).alias("first_word"),
         F.when(F.col("__has"), _spaces(F.regexp_extract(words, f"(?s)^(.*){phrase}", 1))).alias("last_word"),

@@ -311,6 +311,29 @@ def test_licences(docs, spark):
     assert license_scan.scan_licences(docs).count() == len(TEXTS)
 
 
+def test_licence_names_that_mean_something_else(spark):
+    texts = {"For details see MIT OpenCourseWare": "", "published under ISC rules": "", "This book is not in the public domain.": "",
+             "see the MIT license": "mit", "SPDX-License-Identifier: ISC": "isc", "It is in the public domain": "public-domain"}
+    rows = spark.createDataFrame([(t, "old") for t in texts], "text string, labels string")
+    found = license_scan.scan_licences(rows)
+    assert found.columns.count("labels") == 1 and {r.text: r.labels for r in found.collect()} == texts
+    assert license_scan.scan_licences(rows.where("false")).count() == 0
+
+
+def test_licence_phrases_by_hand(spark):
+    rnd = random.Random(6)
+    parts = ["cc", "by", "CC-BY", "general", "Public", "license", "all", "rights", "reserved", "é", "x", ".", "\n", "-"]
+    texts = ["".join(rnd.choice(parts) + rnd.choice([" ", ",", "\n", ""]) for _ in range(rnd.randint(0, 25))) for _ in range(400)]
+    rows = license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    for row in rows:
+        words = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), row.text))
+        starts = sorted((k, label) for phrase, label in license_scan.BASE_PHRASES.items() for k in range(len(words))
+                        if words[k:k + len(phrase.split())] == phrase.split())
+        want = (len(words), len(starts), starts[0][0] if starts else None, starts[-1][0] if starts else None,
+                ",".join(sorted({label for _, label in starts})))
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == want
+
+
 def _example(rnd, parts):
     """A random text that a parsed pattern matches."""
     made = ""
