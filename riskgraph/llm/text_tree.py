@@ -1,10 +1,11 @@
 """Fingerprints that tell where two texts differ: hash trees over their parts.
 
 A text is cut into sections (at blank lines), a section into paragraphs (lines) and
-a paragraph into passages of ``PASSAGE`` characters.  Passages are hashed; a
-paragraph's hash covers those of its passages, a section's those of its
-paragraphs, and the root longer hashes of all sections.  Equal roots mean equal texts; where roots
-differ, the sections, paragraphs and passages with other hashes hold the edits.
+a paragraph into passages of some words.  Passages end at words of certain endings,
+so an edit moves no passage but its own.  Each hash covers those of the parts below
+it, in 128 bits: equal roots mean equal texts, and the root can be checked from the
+sections' hashes, and these from the paragraphs'.  Where roots differ, the sections,
+paragraphs and passages with other hashes hold the edits.
 """
 
 from __future__ import annotations
@@ -14,37 +15,41 @@ from pyspark.sql import functions as F
 
 from riskgraph.operators.ranking import value_buckets
 
-PASSAGE = 32
+# Passages end after a word on s or d, or at this many characters.
+LONGEST = 96
+PASSAGE = f"(?s).{{1,{LONGEST}}}?(?<=[sd][.,;:]? )|.{{1,{LONGEST}}}"
 # Documents whose order is settled in one task.
 ROWS_PER_BUCKET = 20_000
 
 
-def _hash(value: Column, digits: int) -> Column:
-    return F.right(F.lower(F.lpad(F.hex(F.xxhash64(value)), 16, "0")), F.lit(digits))
+def _over(parts: Column) -> Column:
+    """The hash of a list of parts that each start with their own."""
+    return F.md5(F.array_join(F.transform(parts, lambda part: F.left(part, F.lit(32))), ""))
+
+
+def _named(parts: Column, mark: str, below) -> Column:
+    """The hash over a list of parts, a mark and what is shown of the parts."""
+    # A list of one list, so that the parts are worked out once.
+    return F.get(F.transform(F.array(parts), lambda found: F.concat(_over(found), F.lit(mark), below(found))), F.lit(0))
 
 
 def fingerprint(text: Column) -> Column:
     """``root:section/section...``, a section being ``hash=paragraph.paragraph...`` and a
-    paragraph its passages' hashes of eight digits each.  Null counts as empty."""
+    paragraph its hash, ``-`` and the first eight digits of its passages' hashes.  Null counts as empty."""
     def paragraph(line: Column) -> Column:
-        return F.array_join(F.transform(F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PASSAGE}}}"), F.lit(0)),
-                                        lambda passage: _hash(passage, 8)), "")
+        passages = F.transform(F.regexp_extract_all(line, F.lit(PASSAGE), F.lit(0)), F.md5)
+        return _named(passages, "-", lambda found: F.array_join(F.transform(found, lambda p: F.left(p, F.lit(8))), ""))
 
     def section(part: Column) -> Column:
-        return F.array_join(F.transform(F.split(part, "\n", -1), paragraph), ".")
+        return _named(F.transform(F.split(part, "\n", -1), paragraph), "=", lambda found: F.array_join(found, "."))
 
-    whole = F.coalesce(text, F.lit(""))
-    parts = F.split(whole, "\n(?=\n)", -1)
-    sections = F.transform(parts, lambda part: section(part))
-    named = F.transform(sections, lambda s: F.concat(_hash(s, 8), F.lit("="), s))
-    # The printed hashes are short; the root covers the sections' text at full width.
-    root = _hash(F.array_join(F.transform(parts, lambda part: _hash(part, 16)), ""), 16)
-    return F.concat(root, F.lit(":"), F.array_join(named, "/"))
+    parts = F.split(F.coalesce(text, F.lit("")), "\n(?=\n)", -1)
+    return _named(F.transform(parts, section), ":", lambda found: F.array_join(found, "/"))
 
 
 def passages(fingerprint: Column) -> Column:
     """The distinct hashes of all passages in a fingerprint."""
-    below = F.regexp_replace(fingerprint, "^[0-9a-f]{16}:|[0-9a-f]{8}=", "")
+    below = F.regexp_replace(fingerprint, "[0-9a-f]{32}[:=-]", "")
     return F.array_distinct(F.regexp_extract_all(below, F.lit("[0-9a-f]{8}"), F.lit(0)))
 
 
@@ -52,13 +57,13 @@ def likeness(a: Column, b: Column) -> Column:
     """1 for equal roots, else the share of passages that two fingerprints have in common."""
     one, other = passages(a), passages(b)
     most = F.greatest(F.size(one), F.size(other))
-    return F.when(F.left(a, F.lit(16)) == F.left(b, F.lit(16)), 1.0).otherwise(
+    return F.when(F.left(a, F.lit(32)) == F.left(b, F.lit(32)), 1.0).otherwise(
         F.coalesce(F.try_divide(F.size(F.array_intersect(one, other)), most), F.lit(0.0))).cast("double")
 
 
 def changed_sections(a: Column, b: Column) -> Column:
     """Numbers (from 0) of the sections of ``a`` whose hashes ``b`` does not have."""
-    names = lambda f: F.transform(F.split(F.substring(f, 18, 1 << 30), "/"), lambda s: F.left(s, F.lit(8)))
+    names = lambda f: F.transform(F.split(F.substring(f, 34, 1 << 30), "/"), lambda s: F.left(s, F.lit(32)))
     return F.filter(F.transform(names(a), lambda s, k: F.when(~F.array_contains(names(b), s), k)),
                     lambda k: k.isNotNull())
 

@@ -5,6 +5,7 @@ All texts, addresses and numbers in this file are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -392,7 +394,37 @@ def test_text_trees(docs, none, monkeypatch):
     assert text_tree.compare_with_edits(none).count() == 0
 
 
+def _tree_by_hand(text):
+    """The fingerprint of a text, and its passages."""
+    md5 = lambda parts: hashlib.md5("".join(parts).encode()).hexdigest()
+    sections, every = [], []
+    for section in regex.split("\n(?=\n)", text):
+        paragraphs = []
+        for line in section.split("\n"):
+            leaves = [md5([p]) for p in regex.findall(text_tree.PASSAGE, line)]
+            every += [leaf[:8] for leaf in leaves]
+            paragraphs.append(f"{md5(leaves)}-{''.join(leaf[:8] for leaf in leaves)}")
+        sections.append(f"{md5(p[:32] for p in paragraphs)}={'.'.join(paragraphs)}")
+    return f"{md5(s[:32] for s in sections)}:{'/'.join(sections)}", set(every)
+
+
+def test_text_tree_by_hand(spark):
+    rnd = random.Random(5)
+    line = _prose(rnd, 2000)
+    texts = [line, "x" + line, line[:5000] + "q" + line[5000:], "", "\n\n", "a\n\nb\nc", "a\n\nb\nd", "é" * 300, _prose(rnd, 30) + "\n\n" + line]
+    pairs = [(a, b) for a in texts for b in texts]
+    likeness = text_tree.likeness(text_tree.fingerprint(F.col("a")), text_tree.fingerprint(F.col("b")))
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", text_tree.fingerprint(F.col("a")).alias("f"), likeness.alias("near"))
+    for row in rows.collect():
+        (print_, one), (_, other) = _tree_by_hand(row.a), _tree_by_hand(row.b)
+        assert row.f == print_
+        want = 1.0 if row.a == row.b else len(one & other) / max(len(one), len(other), 1)
+        assert abs(row.near - want) < 1e-12
+        if {row.a, row.b} <= set(texts[:3]):
+            assert row.near > 0.9  # one inserted letter
+
+
 def test_text_tree_roots_differ(spark):
-    # Among so many texts, hashes of 32 bits would collide.
+    # Among so many texts, hashes of 32 bits would collide.  (Only half of each root is compared.)
     roots = spark.range(300_000).select(text_tree.fingerprint(F.concat(F.lit("text "), F.col("id").cast("string"))).alias("f"))
     assert roots.select(F.left("f", F.lit(16))).distinct().count() == 300_000
