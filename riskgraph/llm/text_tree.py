@@ -17,7 +17,7 @@ from riskgraph.operators.ranking import value_buckets
 
 # Passages end after a word on s or d, or at this many characters.
 LONGEST = 96
-PASSAGE = f"(?s).{{1,{LONGEST}}}?(?<=[sd][.,;:]? )|.{{1,{LONGEST}}}"
+PASSAGE = f"(?s).{{0,{LONGEST - 3}}}?[sd][.,;:]? |.{{1,{LONGEST}}}"
 # Documents whose order is settled in one task.
 ROWS_PER_BUCKET = 20_000
 
