@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskgraph.operators import forest
+from riskgraph.plans import model_jobs
 
 
 def _merged(spark, n=600, seed=0):
@@ -76,3 +77,14 @@ def test_refuses_model_of_other_width(spark):
                              RandomForestClassifier(labelCol="target", featuresCol="v", numTrees=2)]).fit(df)
     with pytest.raises(ValueError, match="expects 2 inputs"):
         forest.check_input_width(model)
+
+
+def test_rescoring_computes_graph_features_once(spark, small_dir, tmp_path, monkeypatch):
+    computed, merged, train = [], model_jobs.merged_features, forest.train_and_evaluate
+    monkeypatch.setattr(model_jobs, "merged_features", lambda *args: computed.append(args) or merged(*args))
+    monkeypatch.setattr(forest, "train_and_evaluate", lambda spark, rows, settings: train(spark, rows, SMALL))
+    monkeypatch.setattr(model_jobs, "model_path", lambda *args: str(tmp_path / "model"))
+    monkeypatch.setattr(model_jobs, "report_path", lambda *args: str(tmp_path / "report"))
+    scored = model_jobs.model_rescore(spark, small_dir)
+    assert len(computed) == 1
+    assert scored.count() == forest.model_rows(merged(spark, small_dir)).count()
