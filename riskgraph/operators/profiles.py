@@ -6,12 +6,15 @@ splits by class); partial aggregation keeps hot keys cheap.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.functions.features import FRAUD, label_coding
 from riskgraph.sources.tables import DAY_ONE_EPOCH_SECONDS
 
+ROWS_PER_TASK = 1 << 20
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -32,13 +35,28 @@ def _with_fraud_flag(links: DataFrame, borrowers: DataFrame, end: str, flag: str
     return joined.drop(f"_{flag}_id").fillna(0, subset=[flag])
 
 
+def _evenly(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by ``key`` to as many tasks as their number needs.
+
+    Sizes of shuffled data tell little about it: ids compress to a fraction of what they take in memory.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    return rows.repartition(tasks, key)
+
+
 def edge_day_profile(links: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Per obfuscated day (NULL its own row): rows, distinct namers, rows named by fraud."""
-    flagged = _with_fraud_flag(links.select("src", "edge_timestamp"), borrowers, "src", "fraud_src")
-    return flagged.groupBy("edge_timestamp").agg(
-        F.count(F.lit(1)).alias("link_rows"),
-        F.count_distinct("src").alias("distinct_src"),
-        F.sum("fraud_src").cast("long").alias("fraud_src_rows"),
+    """Per obfuscated day (NULL its own row): rows, distinct namers, rows named by fraud.
+
+    Each namer's links are counted per day first, so no task holds more than its share of namers.
+    """
+    named = (_evenly(links.select("src", "edge_timestamp"), "src").groupBy("src", "edge_timestamp")
+             .agg(F.count(F.lit(1)).alias("_rows")))
+    fraud = fraud_ids(borrowers, "src").groupBy("src").agg(F.count(F.lit(1)).alias("_fraud"))
+    times = F.coalesce("_fraud", F.lit(0))
+    return named.join(fraud, "src", "left").groupBy("edge_timestamp").agg(
+        F.sum(F.col("_rows") * F.greatest(times, F.lit(1))).alias("link_rows"),
+        F.count("src").alias("distinct_src"),
+        F.sum(F.col("_rows") * times).alias("fraud_src_rows"),
     )
 
 

@@ -82,3 +82,14 @@ def test_managed_table_replaces_contents_and_schema(spark):
     catalog.save_managed(spark.range(5), "replace_me")
     back = catalog.save_managed(spark.range(2).selectExpr("id AS other"), "replace_me")
     assert back.columns == ["other"] and back.count() == 2
+
+
+def test_day_profile_spreads_by_number_of_rows(spark, monkeypatch):
+    from riskgraph.operators import profiles
+    monkeypatch.setattr(profiles, "ROWS_PER_TASK", 10)
+    links = spark.createDataFrame([(k % 50 or None, k % 3 or None) for k in range(600)], "src long, edge_timestamp int")
+    borrowers = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(50)], "node_id long, label int")
+    assert profiles._evenly(links, "src").rdd.getNumPartitions() == 60
+    got = {r.edge_timestamp: tuple(r)[1:] for r in profiles.edge_day_profile(links, borrowers).collect()}
+    days = {d or None: [k % 50 for k in range(600) if k % 3 == d] for d in range(3)}
+    assert got == {d: (len(of), len(set(of) - {0}), sum(s % 10 == 0 and s > 0 for s in of)) for d, of in days.items()}
