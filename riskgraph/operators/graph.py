@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 RESET_PROBABILITY = 0.15
 PAGERANK_ROUNDS = 10
 MAX_COMPONENT_ROUNDS = 200
+# Graphs with more edges are contracted before components are looked for.
+FEW_EDGES = 1 << 20
 # Star rounds between convergence checks; a round on converged stars changes nothing.
 ROUNDS_PER_CHECK = 2
 # PageRank rounds between writes of the rank state.
@@ -123,7 +125,10 @@ def zero_filled_degrees(graph: Graph) -> DataFrame:
 #
 # Components use the large-star / small-star scheme (Kiveris et al., SoCC
 # 2014) on undirected edges oriented from the larger end ``x`` to the smaller
-# end ``y``.  All steps are aggregations and equi-joins, so hub nodes combine
+# end ``y``.  As each round handles every edge, a large graph is contracted first:
+# every node joins the neighbour that is first in a random order, and each group so
+# formed becomes one node.  Nodes fall by a constant factor a round whatever the
+# graph's shape.  All steps are aggregations and equi-joins, so hub nodes combine
 # map-side.  Optional ``by`` columns run independent graphs side by side
 # (for example one graph per cut-off day) in the same jobs.
 
@@ -178,21 +183,69 @@ def _star_forest_violations(edges: DataFrame, by: tuple[str, ...] = ()) -> DataF
     return per_node.where((F.col("large") > 1) | ((F.col("large") > 0) & (F.col("small") > 0)))
 
 
+def _leads(edges: DataFrame, by: tuple[str, ...], seed: int) -> DataFrame:
+    """``(by, v, lead)``: which of a node and its neighbours is first in the order drawn by ``seed``."""
+    # No two ids have the same place: the hash maps 64-bit numbers one to one.
+    place = lambda node: F.xxhash64(F.lit(seed), node)
+    ends = edges.select(*by, F.explode(F.array(
+        F.struct(F.col("x").alias("v"), F.col("y").alias("w")),
+        F.struct(F.col("y").alias("v"), F.col("x").alias("w")),
+    )).alias("e")).select(*by, "e.*")
+    first = ends.groupBy(*by, "v").agg(F.min_by("w", place(F.col("w"))).alias("w"))
+    return first.select(*by, "v", F.when(place(F.col("w")) < place(F.col("v")), F.col("w")).otherwise(F.col("v")).alias("lead"))
+
+
+def _groups(leads: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """``(by, v, group)``: nodes with the same lead form a group, named by the smallest of them."""
+    names = leads.groupBy(*by, "lead").agg(F.min("v").alias("group"))
+    return leads.join(names, [*by, "lead"]).select(*by, "v", "group")
+
+
+def _between_groups(edges: DataFrame, groups: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """The distinct edges that are left between groups, as ``src`` and ``dst`` for ``_undirected_edges``."""
+    for end, new in (("x", "src"), ("y", "dst")):
+        edges = edges.join(groups.select(*by, F.col("v").alias(end), F.col("group").alias(new)), [*by, end]).drop(end)
+    return _undirected_edges(edges, by)
+
+
 class ComponentsNotConverged(RuntimeError):
     """Raised instead of returning a partial component assignment."""
 
 
 def component_edges(spark: SparkSession, pairs: DataFrame, by: tuple[str, ...] = (),
-                    max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """Alternate large-star and small-star steps until the edges form stars.
+                    max_rounds: int = MAX_COMPONENT_ROUNDS, few_edges: int = FEW_EDGES) -> DataFrame:
+    """Contract the graph to ``few_edges``, turn what is left into stars, and name each node's group by them.
 
-    Each pair of rounds is written to the checkpoint folder, so the plan never
-    grows and a lost executor recomputes one pair at most.  Returns ``(by, x, y)``
-    edges from every non-minimal node ``x`` to its component's smallest id ``y``;
-    nodes without edges do not appear.  Only that last table stays on disk.
+    Each round is written to the checkpoint folder, so the plan never grows and a
+    lost executor recomputes one round at most.  Returns ``(by, x, y)`` edges from
+    every non-minimal node ``x`` to its component's smallest id ``y``; nodes without
+    edges do not appear.  Only that last table stays on disk.
     """
     store = Materializer(spark, "components")
     edges, path = store.write(_undirected_edges(pairs, by), "edges")
+    rounds = []
+    while edges.count() > few_edges:
+        log.info("components: contracted %d times", len(rounds))
+        rounds.append(store.write(_groups(_leads(edges, by, len(rounds)), by), "groups"))
+        nxt, nxt_path = store.write(_between_groups(edges, rounds[-1][0], by), "edges")
+        store.release(path)
+        edges, path = nxt, nxt_path
+    stars, path = _stars(store, edges, path, by, max_rounds)
+    while rounds:
+        groups, groups_path = rounds.pop()
+        centre = stars.select(*by, F.col("x").alias("group"), F.col("y").alias("_centre"))
+        named = groups.join(centre, [*by, "group"], "left").select(
+            *by, F.col("v").alias("x"), F.coalesce("_centre", "group").alias("y"))
+        stars, named_path = store.write(named.where("x != y"), "named")
+        store.release(groups_path)
+        store.release(path)
+        path = named_path
+    return stars
+
+
+def _stars(store: Materializer, edges: DataFrame, path: str, by: tuple[str, ...],
+           max_rounds: int) -> tuple[DataFrame, str]:
+    """Alternate large-star and small-star steps until the edges form stars; also their path."""
     for done in range(0, max_rounds, ROUNDS_PER_CHECK):
         log.info("components: %d star rounds done", done)
         step = edges
@@ -202,7 +255,7 @@ def component_edges(spark: SparkSession, pairs: DataFrame, by: tuple[str, ...] =
         store.release(path)
         edges, path = nxt, nxt_path
         if _star_forest_violations(edges, by).isEmpty():
-            return edges
+            return edges, path
     store.close()
     raise ComponentsNotConverged(
         f"connected components did not converge within {max_rounds} rounds")
@@ -269,7 +322,8 @@ def _split_by_source_load(weights: DataFrame, partitions: int,
     marked = weights.join(heavy, "src", "left")
     normal = marked.where(F.col("_heavy").isNull()).drop("_heavy")
     hot = marked.where(F.col("_heavy")).drop("_heavy")
-    return (normal.repartition(partitions, "src").persist(),
+    # Sorted once, so that no round sorts the links for its join again.
+    return (normal.repartition(partitions, "src").sortWithinPartitions("src").persist(),
             hot.repartition(partitions).persist())
 
 

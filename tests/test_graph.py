@@ -125,6 +125,19 @@ def test_components_by_cut_run_independently(spark):
     assert got == [(1, 2, 1), (1, 3, 1), (2, 3, 1)]
 
 
+@pytest.mark.parametrize("few_edges", [0, 20])
+def test_contraction_keeps_components(spark, few_edges):
+    # Per day a chain, a hub and a few circles; day 2 has only the links of even sources.
+    links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(k, 200 + (k + 1) % 5) for k in range(200, 205)]
+    rows = [(day, a, b) for day in (1, 2) for a, b in links if day == 1 or a % 2 == 0]
+    pairs = spark.createDataFrame(rows, "day int, src long, dst long")
+    found = lambda few: sorted(G.component_edges(spark, pairs, by=("day",), few_edges=few).collect())
+    contracted = found(few_edges)
+    assert contracted == found(1000)
+    assert {(r.x, r.y) for r in contracted if r.day == 1} == (
+        {(k, 0) for k in range(1, 41)} | {(k, 100) for k in range(101, 130)} | {(k, 200) for k in range(201, 205)})
+
+
 def test_degrees_sum_to_edge_count(spark, small_dir):
     from riskgraph.plans.graph_jobs import load_graph
     _, g = load_graph(spark, small_dir)
