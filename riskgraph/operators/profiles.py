@@ -35,6 +35,25 @@ def _with_fraud_flag(links: DataFrame, borrowers: DataFrame, end: str, flag: str
     return joined.drop(f"_{flag}_id").fillna(0, subset=[flag])
 
 
+def join_evenly(links: DataFrame, ids: DataFrame, end: str) -> DataFrame:
+    """Left join of links with ``ids`` by one end, in tasks of about as many links each.
+
+    ``ids`` has a column of that name.  The links of an end with many are dealt out by their hash, kept
+    as ``_share``, and its id goes to each share.  Sizes of shuffled data tell little about memory, so rows count.
+    """
+    rows = links.count()
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    # Together they have no more links than there are: at most 4 * tasks rows, NULL among them.
+    often = (links.groupBy(F.col(end).alias("_often")).agg(F.ceil(4 * F.count(F.lit(1)) / ROWS_PER_TASK).alias("_shares"))
+             .where("_shares > 1"))
+    shares = F.coalesce("_shares", F.lit(1))
+    own = [c for c in links.columns if c != "_share"]
+    marked = lambda df: df.join(F.broadcast(often), df[end].eqNullSafe(often["_often"]), "left")
+    dealt = marked(links).withColumn("_share", F.pmod(F.xxhash64(*own), shares)).drop("_often", "_shares")
+    copies = marked(ids).withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))).drop("_often", "_shares")
+    return dealt.repartition(tasks, end, "_share").join(copies, [end, "_share"], "left")
+
+
 def _evenly(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out by ``key`` to as many tasks as their number needs.
 

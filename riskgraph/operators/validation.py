@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.functions.features import (FEATURE_WIDTH, LEGAL_LABELS, has_nan_element,
                                           has_null_element, is_labelled, width)
+from riskgraph.operators.profiles import join_evenly
 from riskgraph.sources.tables import DAY_MAX, DAY_MIN, EDGE_TYPE_MAX, EDGE_TYPE_MIN
 
 
@@ -29,11 +30,9 @@ def check_nodes(borrowers: DataFrame, size: int = FEATURE_WIDTH) -> DataFrame:
 
 def check_links(links: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Link rows with ``reason``: NULL end, dangling end, or code out of range."""
-    ids = borrowers.select("node_id")
-    src_ids = ids.select(F.col("node_id").alias("_src_known")).withColumn("_sk", F.lit(True))
-    dst_ids = ids.select(F.col("node_id").alias("_dst_known")).withColumn("_dk", F.lit(True))
-    j = links.join(src_ids, links["src"] == src_ids["_src_known"], "left")
-    j = j.join(dst_ids, j["dst"] == dst_ids["_dst_known"], "left")
+    j = links
+    for end, known in (("src", "_sk"), ("dst", "_dk")):
+        j = join_evenly(j, borrowers.select(F.col("node_id").alias(end), F.lit(True).alias(known)), end)
     t, d = F.col("edge_type"), F.col("edge_timestamp")
     reason = (F.when(F.col("src").isNull() | F.col("dst").isNull(), "null_end")
               .when(F.col("_sk").isNull(), "dangling_src")

@@ -93,3 +93,23 @@ def test_day_profile_spreads_by_number_of_rows(spark, monkeypatch):
     got = {r.edge_timestamp: tuple(r)[1:] for r in profiles.edge_day_profile(links, borrowers).collect()}
     days = {d or None: [k % 50 for k in range(600) if k % 3 == d] for d in range(3)}
     assert got == {d: (len(of), len(set(of) - {0}), sum(s % 10 == 0 and s > 0 for s in of)) for d, of in days.items()}
+
+
+def test_links_of_a_much_named_contact_are_shared_out(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from riskgraph.operators import profiles
+    monkeypatch.setattr(profiles, "ROWS_PER_TASK", 100)
+    # Half of the links name contact 7, a tenth name nobody.
+    named = [7 if k % 2 else None if k % 10 == 0 else k for k in range(2000)]
+    links = spark.createDataFrame([(k, dst, k % 3) for k, dst in enumerate(named)], "src long, dst long, edge_type int")
+    ids = spark.createDataFrame([(k, True) for k in range(1000)], "dst long, known boolean")
+    joined = profiles.join_evenly(links, ids, "dst")
+    assert sorted((r.src, r.dst, r.known) for r in joined.collect()) == [
+        (k, dst, True if dst is not None and dst < 1000 else None) for k, dst in enumerate(named)]
+    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 400
+    borrowers = spark.createDataFrame([(k, int(k == 7)) for k in range(2000)], "node_id long, label int")
+    got = {r.edge_type: tuple(r)[1:] for r in profiles.edge_type_profile(links.unionByName(links), borrowers).collect()}
+    of = {t: [(k, dst) for k, dst in enumerate(named) if k % 3 == t] for t in range(3)}
+    assert got == {t: (2 * len(x), sum(d is not None for _, d in x), 2 * sum(s == d for s, d in x), 2 * sum(7 in p for p in x))
+                   for t, x in of.items()}
