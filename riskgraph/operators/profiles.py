@@ -29,12 +29,6 @@ def label_coding_profile(borrowers: DataFrame) -> DataFrame:
             .select("label", label_coding(F.col("label")).alias("class"), "borrowers"))
 
 
-def _with_fraud_flag(links: DataFrame, borrowers: DataFrame, end: str, flag: str) -> DataFrame:
-    ids = fraud_ids(borrowers, f"_{flag}_id").withColumn(flag, F.lit(1))
-    joined = links.join(ids, links[end] == ids[f"_{flag}_id"], "left")
-    return joined.drop(f"_{flag}_id").fillna(0, subset=[flag])
-
-
 def join_evenly(links: DataFrame, ids: DataFrame, end: str) -> DataFrame:
     """Left join of links with ``ids`` by one end, in tasks of about as many links each.
 
@@ -81,15 +75,18 @@ def edge_day_profile(links: DataFrame, borrowers: DataFrame) -> DataFrame:
 
 def edge_type_profile(links: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Per relation code (NULL and out-of-range codes included): volume, pairs, self-links, fraud."""
-    base = links.select("src", "dst", "edge_type")
-    flagged = _with_fraud_flag(base, borrowers, "src", "fraud_src")
-    flagged = _with_fraud_flag(flagged, borrowers, "dst", "fraud_dst")
-    pair = F.when(F.col("src").isNotNull() & F.col("dst").isNotNull(), F.struct("src", "dst"))
-    return flagged.groupBy("edge_type").agg(
-        F.count(F.lit(1)).alias("link_rows"),
-        F.count_distinct(pair).alias("distinct_pairs"),
-        F.count_if(F.col("src") == F.col("dst")).alias("self_links"),
-        F.count_if((F.col("fraud_src") == 1) | (F.col("fraud_dst") == 1)).alias("fraud_links"),
+    flagged = links.select("src", "dst", "edge_type")
+    for end in ("src", "dst"):
+        flagged = join_evenly(flagged, fraud_ids(borrowers, end).withColumn(f"fraud_{end}", F.lit(True)), end)
+    # Equal pairs of a type are in one share, so they are counted where the join left them.
+    pairs = flagged.groupBy("dst", "_share", "src", "edge_type").agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.coalesce("fraud_src", "fraud_dst")).alias("fraud"))
+    rows_if = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    return pairs.groupBy("edge_type").agg(
+        F.sum("n").alias("link_rows"),
+        F.count_if(F.col("src").isNotNull() & F.col("dst").isNotNull()).alias("distinct_pairs"),
+        rows_if(F.col("src") == F.col("dst")).alias("self_links"),
+        rows_if(F.col("fraud")).alias("fraud_links"),
     )
 
 
